@@ -7,6 +7,8 @@ line, tests and local timing runs.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 
@@ -46,6 +48,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         if directory:
             spark.sparkContext.setCheckpointDir(directory)
             directory = spark.sparkContext.getCheckpointDir()
+    if not directory and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared storage to name; give it a private folder.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-checkpoints-"))
+        directory = spark.sparkContext.getCheckpointDir()
     if not directory:
         raise RuntimeError(
             "No checkpoint folder is configured: set spark.checkpoint.dir to a shared folder")
