@@ -32,6 +32,7 @@ from tidemark.operators.dedup import (
     keep_per_key,
     keep_unique_keys,
 )
+from tidemark.operators.defects import inject_defects as spoil_rows
 from tidemark.operators.relational import flag_max, pivot_sum, top_label
 from tidemark.operators.stats import exact_median
 from tidemark.sources import sinks
@@ -444,6 +445,47 @@ def order_products_without_snapshot(spark: SparkSession, root: str) -> DataFrame
     return ordered.join(listed, "product_id", "left_anti").distinct()
 
 
+# ---------------------------------------------------------------------------------------------
+# Defect injection for load tests
+
+
+def as_order_log(cleaned: DataFrame) -> DataFrame:
+    """Cleaned rows back in order_log's columns, order_date as yyyy-MM-ddTHH:mm:ss text."""
+    return cleaned.withColumn("order_date",
+                              F.date_format("order_date", "yyyy-MM-dd'T'HH:mm:ss")).select(
+        *ORDER_LOG_COLUMNS)
+
+
+# The four single defects, in equal shares, and the all-defects change, as values written.
+SINGLE_DEFECTS = [
+    lambda pick: {"quantity": F.lit(-1).cast("long")},
+    lambda pick: {"unit_price": F.lit(-99.9)},
+    lambda pick: {"order_date": F.lit("INVALID")},
+    lambda pick: {"customer_id": F.when(pick < 0.5, F.lit("")),
+                  "product_id": F.when(pick >= 0.5, F.lit(""))},
+]
+def all_defects() -> dict[str, Column]:
+    return {"quantity": F.lit(-1).cast("long"), "unit_price": F.lit(-99.9),
+            "order_date": F.lit("INVALID"), "customer_id": F.lit(""), "product_id": F.lit("")}
+
+
+def inject_order_defects(cleaned_rows: DataFrame, single_rate: float = 0.02,
+                         all_rate: float = 0.01, dup_rate: float = 0.02, seed: int = 42,
+                         above: int | None = None) -> DataFrame:
+    """A defective copy of order rows (order_log columns) at the given rates."""
+    return spoil_rows(cleaned_rows, "line_no", SINGLE_DEFECTS, all_defects(), single_rate,
+                      all_rate, dup_rate, seed, above)
+
+
+def inject_defects(spark: SparkSession, root: str, single_rate: float = 0.02,
+                   all_rate: float = 0.01, dup_rate: float = 0.02, seed: int = 42) -> DataFrame:
+    """Spoil the cleaned orders at set rates and append re-sent copies, for load tests."""
+    log_rows = read_table(spark, root, "order_log")
+    top = log_rows.agg(F.max("line_no")).first()[0] or 0
+    return inject_order_defects(as_order_log(clean_orders(log_rows)), single_rate, all_rate,
+                                dup_rate, seed, above=top)
+
+
 # ---------------------------------------------------------------------------------------------
 # The batch job
 
