@@ -9,10 +9,15 @@ import pytest
 from conftest import assert_same_rows, duck_over, tables
 
 # Modules holding reference SQL, and the plan modules holding the jobs of the same names.
-SQL_MODULES = ["tidemark.plans.orders_sql"]
+SQL_MODULES = ["tidemark.plans.orders_sql", "tidemark.plans.catalogue_sql",
+               "tidemark.plans.order_docs_sql", "tidemark.plans.requests_sql",
+               "tidemark.plans.server_logs_sql", "tidemark.plans.access_sql",
+               "tidemark.plans.shop_sales_sql", "tidemark.plans.workforce_sql",
+               "tidemark.plans.hr_api_sql", "tidemark.streaming.orders_sql"]
 PLAN_MODULES = ["tidemark.plans.orders", "tidemark.plans.order_docs", "tidemark.plans.catalogue",
                 "tidemark.plans.requests", "tidemark.plans.server_logs", "tidemark.plans.access",
-                "tidemark.plans.shop_sales", "tidemark.plans.workforce", "tidemark.plans.hr_api"]
+                "tidemark.plans.shop_sales", "tidemark.plans.workforce", "tidemark.plans.hr_api",
+                "tidemark.streaming.orders"]
 
 
 def _job(name):

@@ -221,17 +221,6 @@ SELECT *, CASE WHEN invalid_share > 0.10 THEN 'abort'
                ELSE 'ok' END AS level
 FROM linked"""
 
-CUSTOMER_SOURCE_MEMBERSHIP = f"""WITH {TAGGED_ORDERS},
-a AS (SELECT DISTINCT customer_id FROM cleaned WHERE customer_id IS NOT NULL),
-b AS (
-  SELECT DISTINCT json_extract_string(body, '$.customer.id') AS customer_id
-  FROM order_docs
-  WHERE json_valid(body) AND json_type(body) = 'OBJECT'
-    AND json_extract_string(body, '$.customer.id') IS NOT NULL)
-SELECT coalesce(a.customer_id, b.customer_id) AS customer_id,
-       a.customer_id IS NOT NULL AS in_order_log, b.customer_id IS NOT NULL AS in_order_docs
-FROM a FULL OUTER JOIN b ON a.customer_id = b.customer_id"""
-
 REFERENCE_SQL = {
     "orders_cleaned": ORDERS_CLEANED,
     "order_log_accounting": ORDER_LOG_ACCOUNTING,
@@ -256,5 +245,4 @@ REFERENCE_SQL = {
     "order_snapshot_match": ORDER_SNAPSHOT_MATCH,
     "order_products_without_snapshot": ORDER_PRODUCTS_WITHOUT_SNAPSHOT,
     "daily_quality_gate": DAILY_QUALITY_GATE,
-    "customer_source_membership": CUSTOMER_SOURCE_MEMBERSHIP,
 }
