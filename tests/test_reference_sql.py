@@ -34,7 +34,7 @@ def _cases():
             yield pytest.param(sql, name, id=name)
 
 
-@pytest.mark.parametrize("scale", ["sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("sql_module,name", list(_cases()))
 def test_matches_reference_sql(spark, scale, sql_module, name):
     root = tables(scale)

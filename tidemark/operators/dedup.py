@@ -29,7 +29,8 @@ def keep_per_key(df: DataFrame, keys: Sequence[str], ordinal: str, keep: str = "
 
     ``ordinal`` must be unique and non-null, e.g. a file line number.
     """
-    return df.join(_pick(df, keys, ordinal, keep), on=ordinal, how="left_semi")
+    kept = df.join(_pick(df, keys, ordinal, keep), on=ordinal, how="left_semi")
+    return kept.select(*df.columns)
 
 
 def flag_kept_per_key(df: DataFrame, keys: Sequence[str], ordinal: str, flag: str = "is_kept",
@@ -41,7 +42,8 @@ def flag_kept_per_key(df: DataFrame, keys: Sequence[str], ordinal: str, flag: st
     """
     candidates = df if where is None else df.where(where)
     winners = _pick(candidates, keys, ordinal, keep).withColumn(flag, F.lit(True))
-    return df.join(winners, on=ordinal, how="left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    flagged = df.join(winners, on=ordinal, how="left")
+    return flagged.select(*df.columns, F.coalesce(F.col(flag), F.lit(False)).alias(flag))
 
 
 def key_counts(df: DataFrame, keys: Sequence[str], name: str = "key_rows") -> DataFrame:

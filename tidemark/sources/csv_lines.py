@@ -33,10 +33,19 @@ def field_count(line: Column) -> Column:
 
 
 def parse_records(lines: DataFrame, fields: Sequence[str], line: str = "line") -> DataFrame:
-    """Record lines with one string column per field (text as written, quotes removed)."""
+    """Record lines with one string column per field (text as written, quotes removed).
+
+    A field that is present but empty is ''; only fields missing from a short line are null.
+    """
     schema = ", ".join(f"`{f}` STRING" for f in fields)
     parsed = F.from_csv(F.col(line), schema, {
         "nullValue": _NO_NULL_TOKEN, "emptyValue": "", "mode": "PERMISSIVE",
         "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"})
+    present = field_count(F.col(line))
+
+    def text(i: int, name: str) -> Column:
+        value = F.col(f"_rec.`{name}`")
+        return F.when(value.isNull() & (present > i), F.lit("")).otherwise(value).alias(name)
+
     return lines.withColumn("_rec", parsed).select(
-        *[c for c in lines.columns], *[F.col(f"_rec.`{f}`").alias(f) for f in fields])
+        *lines.columns, *[text(i, f) for i, f in enumerate(fields)])
