@@ -17,27 +17,35 @@ DATE_ONLY = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
 CLOCK = r"^([0-9]{1,2}):([0-9]{2})$"
 
 
-def _group(c: Column, pattern: str, index: int) -> Column:
-    return F.regexp_extract(c, pattern, index).cast("int")
+def _digits(c: Column, start: int, length: int) -> Column:
+    return F.substring(c, start, length).try_cast("int")
 
 
 def strict_timestamp(c: Column, pattern: str = DATE_TIME_EITHER) -> Column:
-    """A timestamp_ntz for text that is exactly ``pattern`` and names a real time, else null."""
-    parts = [_group(c, pattern, i) for i in range(1, 7)]
-    built = F.try_make_timestamp_ntz(*parts[:5], parts[5].cast("decimal(8,6)"))
-    return F.when(c.rlike(pattern) & (parts[5] < 60), built)
+    """A timestamp_ntz for text that is exactly ``pattern`` and names a real time, else null.
+
+    The layout check fixes the position of every field, so the fields are cut by position
+    (one regex test per value rather than one regex match per field).
+    """
+    second = _digits(c, 18, 2)
+    built = F.try_make_timestamp_ntz(_digits(c, 1, 4), _digits(c, 6, 2), _digits(c, 9, 2),
+                                     _digits(c, 12, 2), _digits(c, 15, 2),
+                                     second.cast("decimal(8,6)"))
+    return F.when(c.rlike(pattern) & (second < 60), built)
 
 
 def strict_date(c: Column) -> Column:
     """A date for text that is exactly yyyy-MM-dd and names a real day, else null."""
-    y, m, d = (_group(c, DATE_ONLY, i) for i in range(1, 4))
-    built = F.try_make_timestamp_ntz(y, m, d, F.lit(0), F.lit(0), F.lit(0).cast("decimal(8,6)"))
+    zero = F.lit(0)
+    built = F.try_make_timestamp_ntz(_digits(c, 1, 4), _digits(c, 6, 2), _digits(c, 9, 2), zero,
+                                     zero, zero.cast("decimal(8,6)"))
     return F.when(c.rlike(DATE_ONLY), built.cast("date"))
 
 
 def clock_minutes(c: Column) -> Column:
     """Minutes after midnight of an ``H:mm`` or ``HH:mm`` clock reading, else null."""
-    h, m = _group(c, CLOCK, 1), _group(c, CLOCK, 2)
+    h = F.substring_index(c, ":", 1).try_cast("int")
+    m = F.substring_index(c, ":", -1).try_cast("int")
     return F.when(c.rlike(CLOCK) & (h < 24) & (m < 60), h * 60 + m)
 
 

@@ -1,10 +1,12 @@
 """Deduplication operators.
 
-All of them avoid sending every row of a key to one task. The winner of each key is found with a
-grouped ``min``/``max`` of a unique ordinal column (such as the export line number): Spark's
-partial aggregation reduces a hot key to one row per input split before the shuffle. The winners
-are then matched back to the rows on the ordinal itself, which is unique and therefore spreads
-evenly across tasks whatever the key distribution.
+None of them sends every row of a key to one task:
+
+* ``keep_per_key`` ranks rows with ``row_number() == 1``; Spark plans this as a partial
+  ``WindowGroupLimit`` before the shuffle, so a hot key arrives as at most one row per input split.
+* ``flag_kept_per_key`` must keep every row, so it finds each key's winner with a grouped
+  ``min``/``max`` of a unique ordinal (partial aggregation absorbs hot keys) and matches the
+  winners back on the ordinal itself, which is unique and spreads evenly whatever the keys.
 
 Null keys form one group, as ``GROUP BY`` does.
 """
@@ -13,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -29,8 +31,11 @@ def keep_per_key(df: DataFrame, keys: Sequence[str], ordinal: str, keep: str = "
 
     ``ordinal`` must be unique and non-null, e.g. a file line number.
     """
-    kept = df.join(_pick(df, keys, ordinal, keep), on=ordinal, how="left_semi")
-    return kept.select(*df.columns)
+    order = F.col(ordinal).asc() if keep == "first" else F.col(ordinal).desc()
+    if keep not in ("first", "last"):
+        raise ValueError("keep must be 'first' or 'last'")
+    ranked = df.withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy(order)))
+    return ranked.where(F.col("_rank") == 1).drop("_rank")
 
 
 def flag_kept_per_key(df: DataFrame, keys: Sequence[str], ordinal: str, flag: str = "is_kept",

@@ -57,9 +57,12 @@ PIVOT_CATEGORIES = ["electronics", "clothing", "food", "books", "home", "toys",
 STATUS_VALUES = ["completed", "cancelled", "returned"]
 
 
-def order_rule_failures() -> list[tuple[str, Column]]:
-    """(code, failed?) for each validation rule; every predicate is non-null."""
-    ts = strict_timestamp(F.col("order_date"))
+def order_rule_failures(ts: Column | None = None) -> list[tuple[str, Column]]:
+    """(code, failed?) for each validation rule; every predicate is non-null.
+
+    ``ts`` is the parsed order time when it has already been computed.
+    """
+    ts = strict_timestamp(F.col("order_date")) if ts is None else ts
     return [
         ("bad_quantity", F.coalesce(F.col("quantity") <= 0, F.lit(True))),
         ("negative_price", F.coalesce(F.col("unit_price") < 0, F.lit(False))),
@@ -74,10 +77,14 @@ def tag_orders(order_log: DataFrame) -> DataFrame:
 
     A NaN or null price passes the price rule: it only fails when it is below zero.
     """
-    rules = order_rule_failures()
+    with_ts = order_log.withColumn("order_ts", strict_timestamp(F.col("order_date")))
+    rules = order_rule_failures(F.col("order_ts"))
     reasons = F.array_compact(F.array(*[F.when(failed, F.lit(code)) for code, failed in rules]))
-    return (order_log.withColumn("reasons", reasons)
-            .withColumn("is_valid", F.size("reasons") == 0))
+    any_failed = F.lit(False)
+    for _, failed in rules:
+        any_failed = any_failed | failed
+    return (with_ts.withColumn("reasons", reasons)
+            .withColumn("is_valid", ~any_failed))
 
 
 def mark_kept(tagged: DataFrame) -> DataFrame:
@@ -88,7 +95,7 @@ def mark_kept(tagged: DataFrame) -> DataFrame:
 
 def finish_cleaned(kept: DataFrame) -> DataFrame:
     """Typed, derived columns of kept rows: timestamp order_date, NaN price as null, revenue, hour."""
-    ts = strict_timestamp(F.col("order_date"))
+    ts = F.col("order_ts") if "order_ts" in kept.columns else strict_timestamp(F.col("order_date"))
     price = nan_to_null(F.col("unit_price"))
     return kept.select(
         "order_id", "customer_id", ts.alias("order_date"), "product_id", "category", "quantity",
@@ -98,7 +105,7 @@ def finish_cleaned(kept: DataFrame) -> DataFrame:
 
 def clean_orders(order_log: DataFrame) -> DataFrame:
     """The cleaned order table: validation first, then the first valid copy of each order."""
-    valid = tag_orders(order_log).where(F.col("is_valid")).select(*ORDER_LOG_COLUMNS)
+    valid = tag_orders(order_log).where(F.col("is_valid")).select(*ORDER_LOG_COLUMNS, "order_ts")
     return finish_cleaned(keep_per_key(valid, ["order_id"], "line_no", keep="first"))
 
 
@@ -215,24 +222,27 @@ def region_report(partials: DataFrame) -> DataFrame:
     """Completed revenue, best category and cancellation rate per region (any input of partials).
 
     ``partials`` needs region, category, status, row_count and revenue_sum columns; it may be
-    at any grain at or below (region, category, status).
+    at any grain at or below (region, category, status). The report is one lineage: sums per
+    (region, category), then one aggregate per region that also picks the best category.
     """
-    regional = partials.where(F.col("region").isNotNull())
     completed = F.col("status") == "completed"
-    totals = regional.groupBy("region").agg(
-        F.coalesce(F.sum(F.when(completed, F.col("row_count"))), F.lit(0)).cast("long")
-        .alias("total_orders"),
-        F.coalesce(F.sum(F.when(completed, F.col("revenue_sum"))), F.lit(0.0)).alias("total_revenue"),
-        F.sum("row_count").cast("long").alias("total_all"),
-        F.coalesce(F.sum(F.when(F.col("status") == "cancelled", F.col("row_count"))), F.lit(0))
-        .cast("long").alias("cancelled"))
-    best = top_label(regional.where(completed), ["region"], "category", "revenue_sum",
-                     name="top_category")
-    return (totals.join(best, "region", "left")
-            .withColumn("cancelled_rate",
-                        round_half_even(F.col("cancelled") / F.col("total_all"), 4))
-            .select("region", "total_orders", "total_revenue", "top_category", "total_all",
-                    "cancelled", "cancelled_rate"))
+    per_category = (partials.where(F.col("region").isNotNull())
+                    .groupBy("region", "category")
+                    .agg(F.sum(F.when(completed, F.col("row_count"))).alias("_done"),
+                         F.sum(F.when(completed, F.col("revenue_sum"))).alias("_done_revenue"),
+                         F.sum("row_count").alias("_rows"),
+                         F.sum(F.when(F.col("status") == "cancelled", F.col("row_count")))
+                         .alias("_cancelled")))
+    candidate = F.col("category").isNotNull() & F.col("_done").isNotNull()
+    best = F.min_by(F.when(candidate, F.col("category")),
+                    F.when(candidate, F.struct(-F.col("_done_revenue"), F.col("category"))))
+    return (per_category.groupBy("region").agg(
+        F.coalesce(F.sum("_done"), F.lit(0)).cast("long").alias("total_orders"),
+        F.coalesce(F.sum("_done_revenue"), F.lit(0.0)).alias("total_revenue"),
+        best.alias("top_category"),
+        F.sum("_rows").cast("long").alias("total_all"),
+        F.coalesce(F.sum("_cancelled"), F.lit(0)).cast("long").alias("cancelled"))
+        .withColumn("cancelled_rate", round_half_even(F.col("cancelled") / F.col("total_all"), 4)))
 
 
 def orders_by_category(spark: SparkSession, root: str) -> DataFrame:
