@@ -16,14 +16,17 @@ from pyspark.sql import functions as F
 from tidemark.operators.dedup import keep_per_key
 from tidemark.operators.relational import dense_ids
 from tidemark.sources import sinks
-from tidemark.sources.json_docs import explode_items, parse_order_docs
+from tidemark.session import materialize
+from tidemark.sources.json_docs import explode_items, parse_order_docs, typed_items
 from tidemark.sources.tables import read_table
 
 DEFAULT_UPSERT_CUTOFF = dt.datetime(2026, 2, 15)
 
 
 def parsed_docs(spark: SparkSession, root: str) -> DataFrame:
-    return parse_order_docs(read_table(spark, root, "order_docs"))
+    """Documents parsed once, items typed, stored in the checkpoint folder for reuse."""
+    parsed = parse_order_docs(read_table(spark, root, "order_docs"))
+    return materialize(parsed.withColumn("items", typed_items(F.col("items"))))
 
 
 def usable(parsed: DataFrame) -> DataFrame:

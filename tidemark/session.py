@@ -8,6 +8,7 @@ line, tests and local timing runs.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -56,3 +57,17 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError(
             "No checkpoint folder is configured: set spark.checkpoint.dir to a shared folder")
     return directory.rstrip("/")
+
+
+def materialize(df):
+    """Write ``df`` once as Parquet under the shared checkpoint folder and return a reader of it.
+
+    Used where one expensive derivation (such as parsing JSON) feeds several branches of a
+    plan: the branches read the stored rows instead of recomputing them. The write is a single
+    job, and with the lineage cut a lost executor re-reads stored rows rather than redoing the
+    work. Each call writes a new folder, so readers of earlier results are never disturbed.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/tables/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

@@ -61,16 +61,25 @@ def _integer_field(item: Column, name: str) -> Column:
     return F.when(_type_at(item, path).isin(INTEGER_TYPES), F.try_variant_get(item, path, "bigint"))
 
 
+def typed_items(items: Column) -> Column:
+    """The items array (of Variant) as structs of product_id, product_name, quantity, price."""
+    return F.transform(items, lambda item: F.struct(
+        F.try_variant_get(item, "$.product_id", "string").alias("product_id"),
+        F.try_variant_get(item, "$.name", "string").alias("product_name"),
+        _integer_field(item, "quantity").alias("quantity"),
+        _integer_field(item, "price").alias("price")))
+
+
 def explode_items(parsed: DataFrame) -> DataFrame:
     """One row per item of each document: doc_id, order_id, position (0-based) and item fields.
 
-    Documents with empty or missing items give no rows.
+    ``items`` may be the raw Variant array or already typed by ``typed_items``. Documents with
+    empty or missing items give no rows.
     """
-    exploded = parsed.select("doc_id", "order_id", F.posexplode("items").alias("position", "_item"))
-    item = F.col("_item")
+    items = F.col("items")
+    if parsed.schema["items"].dataType.elementType.typeName() == "variant":
+        items = typed_items(items)
+    exploded = parsed.select("doc_id", "order_id", F.posexplode(items).alias("position", "_item"))
     return exploded.select(
         "doc_id", "order_id", F.col("position").cast("int").alias("position"),
-        F.try_variant_get(item, "$.product_id", "string").alias("product_id"),
-        F.try_variant_get(item, "$.name", "string").alias("product_name"),
-        _integer_field(item, "quantity").alias("quantity"),
-        _integer_field(item, "price").alias("price"))
+        "_item.product_id", "_item.product_name", "_item.quantity", "_item.price")
