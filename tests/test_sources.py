@@ -135,3 +135,58 @@ def test_salary_imputation_uses_the_department_mean(spark):
                                          dt.date(2026, 3, 1)).where(F.col("department_name") == "Sales").first()
     assert (report.active_count, report.avg_salary, report.max_salary, report.avg_years_of_service) == (
         2, 200.0, 300.0, 6.2)
+
+
+def recorded_api(records_per_branch, per_page=2, failures=None):
+    """A made-up paged employee API; the pages named in ``failures`` fail that many times first.
+
+    Built as a closure so Spark ships it to Python workers by value; failure counts live in files
+    because each worker is its own process.
+    """
+    import tempfile
+    counters = tempfile.mkdtemp(prefix="tidemark-api-")
+    failures = failures or {}
+
+    def fetch(endpoint, branch, page):
+        import json as json_module
+        import os
+        key = f"{endpoint}|{branch}|{page}"
+        marker = os.path.join(counters, key.replace("/", "_").replace("|", "_"))
+        seen = int(open(marker).read()) if os.path.exists(marker) else 0
+        if seen < failures.get(key, 0):
+            with open(marker, "w") as f:
+                f.write(str(seen + 1))
+            return 503, None
+        if endpoint == "/api/departments":
+            return 200, json_module.dumps({"data": [{"id": 1, "name": "Sales"}]})
+        rows = records_per_branch[branch]
+        total = max(1, -(-len(rows) // per_page))
+        chunk = rows[(page - 1) * per_page: page * per_page]
+        return 200, json_module.dumps({"data": chunk, "pagination": {
+            "page": page, "per_page": per_page, "total_count": len(rows), "total_pages": total}})
+
+    return fetch
+
+
+def test_live_paged_fetch_feeds_the_same_jobs(spark):
+    from tidemark.sources.api_pages import department_list, page_outcomes
+    from tidemark.sources.paged_api import fetch_paged, fetch_unpaged
+
+    api = recorded_api({"b1": [_employee(i) for i in range(1, 6)], "b2": [_employee(9)]},
+                       failures={"/api/employees|b1|2": 2})
+    pages = fetch_paged(spark, api, "/api/employees", ["b1", "b2"], wait=0)
+    assert sorted(r.id for r in employee_records(pages).collect()) == [1, 2, 3, 4, 5, 9]
+    outcome = {(r.branch, r.page): (r.fetches, r.first_success_attempt)
+               for r in page_outcomes(pages).collect()}
+    assert outcome[("b1", 2)] == (3, 3) and outcome[("b2", 1)] == (1, 1)
+    departments = fetch_unpaged(spark, api, "/api/departments", wait=0)
+    assert [tuple(r) for r in department_list(departments).collect()] == [(1, "Sales")]
+
+
+def test_live_paged_fetch_fails_when_a_page_never_succeeds(spark):
+    from tidemark.sources.paged_api import fetch_paged
+
+    api = recorded_api({"b1": [_employee(i) for i in range(1, 4)]},
+                       failures={"/api/employees|b1|2": 5})
+    with pytest.raises(PageFetchError):
+        employee_records(fetch_paged(spark, api, "/api/employees", ["b1"], wait=0))
