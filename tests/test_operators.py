@@ -96,3 +96,16 @@ def test_top_label_breaks_ties_alphabetically_and_ignores_null_labels(spark):
 def test_flag_max_marks_every_tie(spark):
     df = spark.createDataFrame([(0, 3), (1, 5), (2, 5), (3, 1)], "h int, n long")
     assert {r.h: r.peak_flag for r in flag_max(df, "n").collect()} == {0: 0, 1: 1, 2: 1, 3: 0}
+
+
+def test_global_positions_match_a_single_sorted_ranking_with_a_hot_tie(spark):
+    from tidemark.operators.relational import global_positions
+
+    rnd = random.Random(11)
+    rows = [(f"c{i:05d}", 0.0 if i % 3 == 0 else float(rnd.randint(0, 40)), rnd.randint(0, 3))
+            for i in range(3000)]
+    df = spark.createDataFrame(rows, "id string, revenue double, orders long")
+    order = [F.desc("revenue"), F.desc("orders"), F.asc("id")]
+    got = {r.id: r.position for r in global_positions(df, order, partitions=7).collect()}
+    expected = sorted(rows, key=lambda r: (-r[1], -r[2], r[0]))
+    assert got == {r[0]: i for i, r in enumerate(expected, start=1)}

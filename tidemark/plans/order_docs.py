@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.dedup import keep_per_key
-from tidemark.operators.relational import dense_ids
+from tidemark.operators.relational import dense_ids, global_positions
 from tidemark.sources import sinks
 from tidemark.session import materialize
 from tidemark.sources.json_docs import explode_items, parse_order_docs, typed_items
@@ -106,9 +106,10 @@ def product_ranking(spark: SparkSession, root: str) -> DataFrame:
     parsed = parsed_docs(spark, root)
     per_product = completed_items(items_of(parsed), orders_of(parsed)).groupBy(
         "product_id", "product_name").agg(F.sum("quantity").alias("total_quantity"))
-    order = Window.orderBy(F.desc_nulls_last("total_quantity"), F.asc_nulls_last("product_id"),
-                           F.asc_nulls_last("product_name"))
-    return per_product.withColumn("rank", F.row_number().over(order).cast("long"))
+    order = [F.desc_nulls_last("total_quantity"), F.asc_nulls_last("product_id"),
+             F.asc_nulls_last("product_name")]
+    return global_positions(per_product, order, "rank").select(
+        "product_id", "product_name", "total_quantity", "rank")
 
 
 def upsert(target: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:

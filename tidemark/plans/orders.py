@@ -33,7 +33,7 @@ from tidemark.operators.dedup import (
     keep_unique_keys,
 )
 from tidemark.operators.defects import inject_defects as spoil_rows
-from tidemark.operators.relational import flag_max, pivot_sum, top_label
+from tidemark.operators.relational import flag_max, global_positions, pivot_sum, top_label
 from tidemark.operators.stats import exact_median
 from tidemark.sources import sinks
 from tidemark.sources.tables import read_table
@@ -389,9 +389,9 @@ def customer_revenue_ranking(spark: SparkSession, root: str) -> DataFrame:
     per_customer = done.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("completed_orders"),
         F.coalesce(F.sum(F.coalesce("revenue", F.lit(0.0))), F.lit(0.0)).alias("total_revenue"))
-    order = Window.orderBy(F.desc("total_revenue"), F.desc("completed_orders"),
-                           F.asc("customer_id"))
-    return per_customer.withColumn("position", F.row_number().over(order).cast("long"))
+    order = [F.desc("total_revenue"), F.desc("completed_orders"), F.asc("customer_id")]
+    return global_positions(per_customer, order, "position").select(
+        "customer_id", "completed_orders", "total_revenue", "position")
 
 
 # ---------------------------------------------------------------------------------------------
