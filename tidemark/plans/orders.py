@@ -455,6 +455,21 @@ def order_products_without_snapshot(spark: SparkSession, root: str) -> DataFrame
     return ordered.join(listed, "product_id", "left_anti").distinct()
 
 
+def arrival_lag_of(cleaned: DataFrame) -> DataFrame:
+    """Per arrival day and whole days of lag (arrival date - order date): cleaned orders."""
+    lag = F.datediff(F.to_date("ingested_at"), F.to_date("order_date")).cast("int")
+    return (cleaned.groupBy(F.to_date("ingested_at").alias("ingest_day"), lag.alias("lag_days"))
+            .agg(F.count(F.lit(1)).alias("orders")))
+
+
+def order_arrival_lag(spark: SparkSession, root: str) -> DataFrame:
+    """How many cleaned orders arrived 0, 1, 2, ... days after their order date, per arrival day.
+
+    Sizes the late-data allowance of the order stream and of the daily partial refresh.
+    """
+    return arrival_lag_of(orders_cleaned(spark, root))
+
+
 # ---------------------------------------------------------------------------------------------
 # Defect injection for load tests
 

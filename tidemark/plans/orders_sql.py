@@ -221,6 +221,13 @@ SELECT *, CASE WHEN invalid_share > 0.10 THEN 'abort'
                ELSE 'ok' END AS level
 FROM linked"""
 
+ORDER_ARRIVAL_LAG = f"""WITH {TAGGED_ORDERS}
+SELECT CAST(ingested_at AS DATE) AS ingest_day,
+       CAST(date_diff('day', CAST(order_date AS DATE), CAST(ingested_at AS DATE)) AS INTEGER)
+         AS lag_days,
+       count(*) AS orders
+FROM cleaned GROUP BY 1, 2"""
+
 REFERENCE_SQL = {
     "orders_cleaned": ORDERS_CLEANED,
     "order_log_accounting": ORDER_LOG_ACCOUNTING,
@@ -245,4 +252,5 @@ REFERENCE_SQL = {
     "order_snapshot_match": ORDER_SNAPSHOT_MATCH,
     "order_products_without_snapshot": ORDER_PRODUCTS_WITHOUT_SNAPSHOT,
     "daily_quality_gate": DAILY_QUALITY_GATE,
+    "order_arrival_lag": ORDER_ARRIVAL_LAG,
 }

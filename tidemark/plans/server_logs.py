@@ -27,16 +27,28 @@ LOG_FIELDS = ["timestamp", "level", "server", "endpoint", "method", "status", "r
 
 
 def parse_log_lines(lines: DataFrame) -> DataFrame:
-    """Lines with the parsed fields and ``parsed`` (matches the layout and names a real time)."""
+    """Lines with the parsed fields and ``parsed`` (matches the layout and names a real time).
+
+    The layout regex is tested once per line. In a matching line the first eight fields are
+    separated by single spaces and start with fixed labels, so they are cut from a split of the
+    line instead of running the regex again per field.
+    """
     line = F.col("line")
-    ts = strict_timestamp(F.regexp_extract(line, LOG_LINE, 1), DATE_TIME_SPACE)
     matched = F.coalesce(line.rlike(LOG_LINE), F.lit(False))
+    tokens = F.split(line, " ", 9)
+
+    def after(i: int, label: str) -> F.Column:
+        return F.when(matched, F.substr(tokens[i], F.lit(len(label) + 1)))
+
+    level = tokens[2]
     fields = [
-        ts.alias("timestamp"),
-        *[F.regexp_extract(line, LOG_LINE, i).alias(name)
-          for i, name in [(2, "level"), (3, "server"), (4, "endpoint"), (5, "method")]],
-        F.regexp_extract(line, LOG_LINE, 6).try_cast("long").alias("status"),
-        F.regexp_extract(line, LOG_LINE, 7).try_cast("long").alias("response_time"),
+        strict_timestamp(F.when(matched, F.substring(line, 1, 19)), DATE_TIME_SPACE).alias("timestamp"),
+        F.when(matched, F.substring(level, F.lit(2), F.length(level) - 2)).alias("level"),
+        after(3, "server=").alias("server"),
+        after(4, "endpoint=").alias("endpoint"),
+        after(5, "method=").alias("method"),
+        after(6, "status=").try_cast("long").alias("status"),
+        F.substring_index(after(7, "response_time="), "ms", 1).try_cast("long").alias("response_time"),
     ]
     with_fields = lines.select("log_file", "line_no", matched.alias("_matched"), *fields)
     parsed = (F.col("_matched") & F.col("timestamp").isNotNull() & F.col("status").isNotNull()
@@ -85,6 +97,26 @@ def endpoint_report_of(rows: DataFrame) -> DataFrame:
         .orderBy(F.desc("error_count"), "endpoint"))
 
 
+def endpoint_pattern(endpoint) -> F.Column:
+    """The endpoint with every all-digit path segment replaced by '{id}'."""
+    segments = F.split(endpoint, "/", -1)
+    return F.array_join(F.transform(segments, lambda s: F.when(s.rlike("^[0-9]+$"), F.lit("{id}"))
+                                    .otherwise(s)), "/")
+
+
+def normalized_endpoint_report_of(rows: DataFrame) -> DataFrame:
+    return (rows.groupBy(endpoint_pattern(F.col("endpoint")).alias("endpoint_pattern")).agg(
+        F.count(F.lit(1)).alias("total_request"),
+        _error_count().alias("error_count"),
+        round_half_even(F.avg("response_time"), 1).alias("avg_response_time"),
+        F.count_distinct("endpoint").alias("distinct_endpoints")))
+
+
+def normalized_endpoint_report(spark: SparkSession, root: str) -> DataFrame:
+    """Endpoint report with ids in paths collapsed (/api/orders/123 -> /api/orders/{id})."""
+    return normalized_endpoint_report_of(parsed_log_lines(spark, root))
+
+
 def _anomalies(rows: DataFrame, bucket, name: str, threshold: float) -> DataFrame:
     per_minute = rows.groupBy(bucket.alias(name)).agg(
         F.count(F.lit(1)).alias("request_count"), _error_count().alias("error_count"))

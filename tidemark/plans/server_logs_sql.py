@@ -58,6 +58,15 @@ ANOMALY_MINUTES_DATED = (f"WITH {PARSED}, m AS ("
                                            name="minute_start")
                          + ") SELECT * FROM m WHERE error_rate > 50")
 
+NORMALIZED_ENDPOINT_REPORT = f"""WITH {PARSED}
+SELECT array_to_string(list_transform(string_split(endpoint, '/'),
+         lambda s: CASE WHEN regexp_matches(s, '^[0-9]+$') THEN '{{id}}' ELSE s END), '/')
+         AS endpoint_pattern,
+       count(*) AS total_request, count_if(status >= 400) AS error_count,
+       round_even(avg(response_time) * 10, 0) / 10 AS avg_response_time,
+       count(DISTINCT endpoint) AS distinct_endpoints
+FROM parsed GROUP BY 1"""
+
 REFERENCE_SQL = {
     "parsed_log_lines": PARSED_LOG_LINES,
     "log_line_accounting": LOG_LINE_ACCOUNTING,
@@ -65,4 +74,5 @@ REFERENCE_SQL = {
     "endpoint_report": ENDPOINT_REPORT,
     "anomaly_minutes": ANOMALY_MINUTES,
     "anomaly_minutes_dated": ANOMALY_MINUTES_DATED,
+    "normalized_endpoint_report": NORMALIZED_ENDPOINT_REPORT,
 }
