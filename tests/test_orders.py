@@ -52,6 +52,8 @@ def test_rule_details(spark):
     counts = orders.accounting_of(marked).first()
     assert (counts.input_rows, counts.invalid_rows, counts.duplicate_rows, counts.kept_rows) == (
         13, 7, 1, 5)
+    direct = orders.accounting_of_tagged(orders.tag_orders(export(spark, rows))).first()
+    assert tuple(direct) == tuple(counts)
     cleaned = {r.line_no: r for r in orders.finish_cleaned(marked.where("is_kept")).collect()}
     assert cleaned[1].revenue is None and cleaned[2].unit_price is None
     assert cleaned[5].order_date == dt.datetime(2026, 2, 1, 9) and cleaned[5].hour == 9
@@ -66,6 +68,8 @@ def test_several_failures_are_listed_in_rule_order(spark):
 def test_empty_export_gives_zero_accounting(spark):
     counts = orders.accounting_of(orders.mark_kept(orders.tag_orders(export(spark, [])))).first()
     assert tuple(counts) == (0, 0, 0, 0)
+    assert tuple(orders.accounting_of_tagged(orders.tag_orders(export(spark, []))).first()) == (
+        0, 0, 0, 0)
 
 
 def test_region_report_rows_ties_and_all_cancelled_regions(spark):

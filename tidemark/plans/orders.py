@@ -144,9 +144,28 @@ def accounting_of(marked: DataFrame) -> DataFrame:
     return marked.agg(*_counts(marked))
 
 
+def accounting_of_tagged(tagged: DataFrame) -> DataFrame:
+    """Row accounting straight from validation tags, in one aggregate.
+
+    Exactly one row is kept per distinct order_id among valid rows (null ids count as one), so
+    kept rows are a distinct count, which Spark computes with partial aggregation; duplicates
+    are the remaining valid rows.
+    """
+    valid = F.col("is_valid")
+    distinct_ids = F.count_distinct(F.when(valid, F.col("order_id")))
+    null_id = F.coalesce(F.max(F.when(valid & F.col("order_id").isNull(), 1)), F.lit(0))
+    counts = tagged.agg(F.count(F.lit(1)).alias("input_rows"),
+                        F.count_if(~valid).alias("invalid_rows"),
+                        F.count_if(valid).alias("_valid"),
+                        (distinct_ids + null_id).alias("kept_rows"))
+    return counts.select("input_rows", "invalid_rows",
+                         (F.col("_valid") - F.col("kept_rows")).alias("duplicate_rows"),
+                         F.col("kept_rows").cast("long").alias("kept_rows"))
+
+
 def order_log_accounting(spark: SparkSession, root: str) -> DataFrame:
     """Row accounting of one cleaning run of the order export."""
-    return accounting_of(mark_kept(tag_orders(read_table(spark, root, "order_log"))))
+    return accounting_of_tagged(tag_orders(read_table(spark, root, "order_log")))
 
 
 def quality_gate_of(marked: DataFrame, abort_above: float = 0.10, warn_above: float = 0.05,
@@ -288,33 +307,36 @@ def region_category_revenue_pivot(spark: SparkSession, root: str) -> DataFrame:
 def region_status_pivot_table(spark: SparkSession, root: str) -> DataFrame:
     """Orders and revenue per region and status, one wide row per region, empty cells zero."""
     partials = partials_of(orders_cleaned(spark, root), ["region", "status"])
-    rows = partials.where(F.col("region").isNotNull() & F.col("status").isin(STATUS_VALUES))
-    wide = rows.groupBy("region").pivot("status", STATUS_VALUES).agg(
-        F.sum("row_count").alias("orders"), F.sum("revenue_sum").alias("revenue"))
-    cols = []
+    cells = []
     for s in STATUS_VALUES:
-        cols.append(F.coalesce(F.col(f"{s}_orders"), F.lit(0)).cast("long").alias(f"{s}_orders"))
-        cols.append(F.coalesce(F.col(f"{s}_revenue"), F.lit(0.0)).alias(f"{s}_revenue"))
-    all_regions = partials.where(F.col("region").isNotNull()).select("region").distinct()
-    return all_regions.join(wide, "region", "left").select("region", *cols)
+        hit = F.col("status") == s
+        cells.append(F.coalesce(F.sum(F.when(hit, F.col("row_count"))), F.lit(0)).cast("long")
+                     .alias(f"{s}_orders"))
+        cells.append(F.coalesce(F.sum(F.when(hit, F.col("revenue_sum"))), F.lit(0.0))
+                     .alias(f"{s}_revenue"))
+    return partials.where(F.col("region").isNotNull()).groupBy("region").agg(*cells)
 
 
 def region_status_crosstab(spark: SparkSession, root: str) -> DataFrame:
-    """Region by status counts with an 'All' row of column totals and each region's share."""
+    """Region by status counts with an 'All' row of column totals and each region's share.
+
+    One ``rollup`` gives the region rows and the total row in the same aggregate.
+    """
     partials = partials_of(orders_cleaned(spark, root), ["region", "status"])
     rows = partials.where(F.col("region").isNotNull() & F.col("status").isNotNull())
     count_of = [F.coalesce(F.sum(F.when(F.col("status") == s, F.col("row_count"))), F.lit(0))
                 .cast("long").alias(s) for s in STATUS_VALUES]
     other = F.coalesce(F.sum(F.when(~F.col("status").isin(STATUS_VALUES), F.col("row_count"))),
                        F.lit(0)).cast("long").alias("other")
-    per_region = rows.groupBy("region").agg(*count_of, other,
-                                            F.sum("row_count").cast("long").alias("total"))
-    value_cols = STATUS_VALUES + ["other", "total"]
-    all_row = per_region.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c)
-                               for c in value_cols]).select(F.lit("All").alias("region"), *value_cols)
-    table = per_region.unionByName(all_row)
-    grand = F.max(F.when(F.col("region") == "All", F.col("total"))).over(Window.partitionBy())
-    return table.withColumn("table_share", F.col("total").cast("double") / grand)
+    table = rows.rollup("region").agg(
+        *count_of, other, F.coalesce(F.sum("row_count"), F.lit(0)).cast("long").alias("total"),
+        F.grouping_id().alias("_level"))
+    table = table.withColumn("region", F.when(F.col("_level") == 1, F.lit("All"))
+                             .otherwise(F.col("region")))
+    # The table holds one row per region plus the total row: a window over all of it is small.
+    grand = F.max(F.when(F.col("_level") == 1, F.col("total"))).over(Window.partitionBy())
+    return (table.withColumn("table_share", F.col("total").cast("double") / grand)
+            .drop("_level"))
 
 
 # ---------------------------------------------------------------------------------------------
