@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import ratio, round_half_even, strict_timestamp
@@ -133,6 +133,46 @@ def anomaly_minutes_dated_of(rows: DataFrame, threshold: float = 50.0) -> DataFr
                       "minute_start", threshold)
 
 
+def minute_index(ts) -> F.Column:
+    """Whole minutes since 1970-01-01 00:00 of a timestamp_ntz, independent of the time zone."""
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
+    return days * 1440 + F.hour(ts) * 60 + F.minute(ts)
+
+
+def server_error_bursts_of(rows: DataFrame, threshold: float = 50.0,
+                           min_minutes: int = 2) -> DataFrame:
+    """Runs of consecutive calendar minutes in which one server's error rate exceeds ``threshold``.
+
+    Requests are first reduced to one row per (server, minute) with partial aggregation, so a
+    server holding most of the traffic still sends at most one row per minute of the logged
+    period to the window. Consecutive hot minutes share ``minute - row_number`` (gaps and
+    islands); each island becomes one burst with its summed counts. Bursts shorter than
+    ``min_minutes`` are left out.
+    """
+    per_minute = rows.groupBy("server", F.date_trunc("minute", "timestamp").cast("timestamp_ntz")
+                              .alias("minute_start")).agg(
+        F.count(F.lit(1)).alias("request_count"), _error_count().alias("error_count"))
+    rate = round_half_even(ratio(F.col("error_count"), F.col("request_count")) * 100, 1)
+    hot = per_minute.where(rate > threshold)
+    island = minute_index(F.col("minute_start")) - F.row_number().over(
+        Window.partitionBy("server").orderBy("minute_start"))
+    bursts = hot.withColumn("_island", island).groupBy("server", "_island").agg(
+        F.min("minute_start").alias("burst_start"),
+        F.max("minute_start").alias("burst_end"),
+        F.count(F.lit(1)).alias("minutes"),
+        F.sum("request_count").alias("request_count"),
+        F.sum("error_count").alias("error_count"))
+    burst_rate = round_half_even(ratio(F.col("error_count"), F.col("request_count")) * 100, 1)
+    return (bursts.where(F.col("minutes") >= min_minutes)
+            .select("server", "burst_start", "burst_end", "minutes", "request_count",
+                    "error_count", burst_rate.alias("error_rate")))
+
+
+def server_error_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """Per server: stretches of two or more consecutive minutes with error rate above 50%."""
+    return server_error_bursts_of(parsed_log_lines(spark, root))
+
+
 def server_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Per server: requests, errors, error percentage and mean response time (1 decimal)."""
     return server_metrics_of(parsed_log_lines(spark, root))

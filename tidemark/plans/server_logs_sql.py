@@ -67,6 +67,24 @@ SELECT array_to_string(list_transform(string_split(endpoint, '/'),
        count(DISTINCT endpoint) AS distinct_endpoints
 FROM parsed GROUP BY 1"""
 
+SERVER_ERROR_BURSTS = f"""WITH {PARSED},
+m AS (
+  SELECT server, date_trunc('minute', timestamp) AS minute_start, count(*) AS request_count,
+         count_if(status >= 400) AS error_count
+  FROM parsed GROUP BY 1, 2),
+hot AS (
+  SELECT *, epoch(minute_start) // 60
+            - row_number() OVER (PARTITION BY server ORDER BY minute_start) AS island
+  FROM m WHERE round_even(error_count / request_count * 100 * 10, 0) / 10 > 50),
+b AS (
+  SELECT server, min(minute_start) AS burst_start, max(minute_start) AS burst_end,
+         count(*) AS minutes, sum(request_count) AS request_count,
+         sum(error_count) AS error_count
+  FROM hot GROUP BY server, island)
+SELECT server, burst_start, burst_end, minutes, request_count, error_count,
+       round_even(error_count / request_count * 100 * 10, 0) / 10 AS error_rate
+FROM b WHERE minutes >= 2"""
+
 REFERENCE_SQL = {
     "parsed_log_lines": PARSED_LOG_LINES,
     "log_line_accounting": LOG_LINE_ACCOUNTING,
@@ -75,4 +93,5 @@ REFERENCE_SQL = {
     "anomaly_minutes": ANOMALY_MINUTES,
     "anomaly_minutes_dated": ANOMALY_MINUTES_DATED,
     "normalized_endpoint_report": NORMALIZED_ENDPOINT_REPORT,
+    "server_error_bursts": SERVER_ERROR_BURSTS,
 }

@@ -108,6 +108,26 @@ def dept_overtime_occurrences(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce(F.sum("_hours"), F.lit(0.0)).alias("total_work_hours"))
 
 
+def attendance_repeats_of(attendance: DataFrame) -> DataFrame:
+    """(employee, day) pairs holding more than one attendance row.
+
+    ``copies`` counts the rows; ``versions`` counts the distinct (clock_in, clock_out, status)
+    readings among them, so 1 means exact repeats and more means conflicting readings. Null
+    employees or days group as one key. Both counts are taken with partial aggregation, so an
+    employee-day repeated millions of times arrives at its task as one row per input split and
+    distinct reading.
+    """
+    reading = F.struct("clock_in", "clock_out", "status")
+    return (attendance.groupBy("emp_id", "work_date")
+            .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct(reading).alias("versions"))
+            .where(F.col("copies") > 1))
+
+
+def attendance_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantine of the attendance feed: repeated rows per employee and day, with their count."""
+    return attendance_repeats_of(read_table(spark, root, "attendance"))
+
+
 def run_workforce_job(spark: SparkSession, root: str, out: str) -> None:
     """Write integrity issues, department summary and employee hours as CSV reports."""
     tables = _tables(spark, root)

@@ -51,8 +51,15 @@ SELECT 'invalid_emp', emp_id FROM attendance WHERE emp_id NOT IN (SELECT emp_id
 UNION ALL
 SELECT 'missing_clock_in', emp_id FROM attendance WHERE clock_in IS NULL"""
 
+ATTENDANCE_REPEATS = """
+SELECT emp_id, work_date, count(*) AS copies,
+       count(DISTINCT {'clock_in': clock_in, 'clock_out': clock_out, 'status': status})
+         AS versions
+FROM attendance GROUP BY emp_id, work_date HAVING count(*) > 1"""
+
 REFERENCE_SQL = {
     "dept_summary": DEPT_SUMMARY,
     "employee_work": EMPLOYEE_WORK,
     "dept_overtime_occurrences": DEPT_OVERTIME_OCCURRENCES,
+    "attendance_repeats": ATTENDANCE_REPEATS,
 }
