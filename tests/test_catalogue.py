@@ -85,3 +85,31 @@ def test_apply_changes_equals_the_newer_export_reduced(spark, tmp_path):
     assert [r[0] for r in applied] == ["A", "C", "D"]
     assert applied[2][4] == 9 and applied[2][1] == "Mug"
     assert applied[0][3] == 90
+
+
+def test_hot_key_pairs_and_null_keys_match_brute_force(spark):
+    # One key listed many times on both days, null keys on both days, and single keys.
+    prev_rows = ([snap(D1, "HOT", stock=i % 7) for i in range(40)]
+                 + [snap(D1, None), snap(D1, None, stock=9), snap(D1, "A"), snap(D1, "B")])
+    curr_rows = ([snap(D2, "HOT", stock=i % 5, upd=D1) for i in range(30)]
+                 + [snap(D2, None), snap(D2, "A", upd=D1), snap(D2, "C")])
+    got = sorted((tuple(r) for r in report(diff_snapshots(
+        table(spark, prev_rows), table(spark, curr_rows), ["product_id"],
+        catalogue.COMPARED)).collect()), key=repr)
+
+    def kind(old, new):
+        differ = [c for i, c in enumerate(catalogue.COMPARED) if old[2 + i] != new[2 + i]]
+        return ("UPDATE", ",".join(differ)) if differ else ("UNCHANGED", "-")
+
+    expected = []
+    for old in prev_rows:
+        partners = [new for new in curr_rows if old[1] is not None and new[1] == old[1]]
+        if not partners:
+            expected.append((old[1], "DELETE", "-"))
+        expected += [(old[1], *kind(old, new)) for new in partners]
+    for new in curr_rows:
+        if new[1] is None or not any(old[1] == new[1] for old in prev_rows):
+            expected.append((new[1], "INSERT", "-"))
+    assert sorted(((r[0], r[1], r[2]) for r in got), key=repr) == sorted(expected, key=repr)
+    assert sum(1 for r in got if r[0] == "HOT") == 40 * 30
+    assert sum(1 for r in got if r[0] is None) == 3

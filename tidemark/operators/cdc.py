@@ -1,6 +1,6 @@
 """Snapshot change data capture: compare full exports, describe changes, apply them.
 
-``diff_snapshots`` aligns two exports with one full outer join on the key. A key listed k times
+``diff_snapshots`` aligns two exports as a full outer join on the key does. A key listed k times
 in the older export and m times in the newer gives k * m pairs, as an equi-join does. Each pair
 is classified INSERT, DELETE, UPDATE or UNCHANGED with null-safe column comparisons, and the
 changed columns and a readable description are built as column expressions, so nothing runs
@@ -50,10 +50,24 @@ def _side(df: DataFrame, keys: Sequence[str], compared: Sequence[str], suffix: s
 
 def diff_snapshots(prev: DataFrame, curr: DataFrame, keys: Sequence[str],
                    compared: Sequence[str]) -> DataFrame:
-    """Full outer alignment of two exports with ``change_type`` and ``<col>_old``/``<col>_new``."""
+    """Full outer alignment of two exports with ``change_type`` and ``<col>_old``/``<col>_new``.
+
+    The rows of a full outer join on ``keys`` are built from three joins that Spark can split
+    when one key is hot: an inner join gives the pairs of keys in both exports, and two anti
+    joins give the keys only in one (null keys never match, so they land there). Adaptive
+    execution splits a skewed partition of an inner or anti join across tasks, which it cannot
+    do for a full outer join; a key listed k times in one export and m times in the other then
+    no longer makes its k * m pairs in a single task.
+    """
     keys = list(keys)
-    joined = _side(prev, keys, compared, "old", "_in_prev").join(
-        _side(curr, keys, compared, "new", "_in_curr"), on=keys, how="full_outer")
+    old = _side(prev, keys, compared, "old", "_in_prev")
+    new = _side(curr, keys, compared, "new", "_in_curr")
+    both = old.join(new, on=keys, how="inner")
+    columns = both.columns
+    deleted = old.join(new.select(*keys), on=keys, how="left_anti")
+    inserted = new.join(old.select(*keys), on=keys, how="left_anti")
+    joined = (both.unionByName(deleted, allowMissingColumns=True)
+              .unionByName(inserted, allowMissingColumns=True).select(*columns))
     return joined.withColumn("change_type", _classify(compared))
 
 
