@@ -109,3 +109,20 @@ def test_global_positions_match_a_single_sorted_ranking_with_a_hot_tie(spark):
     got = {r.id: r.position for r in global_positions(df, order, partitions=7).collect()}
     expected = sorted(rows, key=lambda r: (-r[1], -r[2], r[0]))
     assert got == {r[0]: i for i, r in enumerate(expected, start=1)}
+
+
+def test_exact_median_with_ties_extremes_and_no_keys(spark):
+    rnd = random.Random(11)
+    # A hot group of heavy ties, a group spanning infinities, a wide continuous group.
+    rows = [("ties", float(rnd.choice([1, 2, 2, 3]))) for _ in range(3000)]
+    rows += [("inf", v) for v in (float("-inf"), -1.0, 0.0, 5.0, float("inf"))]
+    rows += [("wide", rnd.uniform(-1e300, 1e300)) for _ in range(501)]
+    rows += [("wide", 0.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: r.median for r in exact_median(df, ["g"], "v", buckets=8).collect()}
+    groups = {}
+    for g, v in rows:
+        groups.setdefault(g, []).append(v)
+    assert got == {g: statistics.median(vs) for g, vs in groups.items()}
+    whole = exact_median(df.where("g = 'ties'"), [], "v").collect()
+    assert [tuple(r) for r in whole] == [(statistics.median(groups["ties"]),)]
