@@ -66,6 +66,7 @@ def test_order_job_writes_everything_and_reruns_identically(spark, scratch_dir):
     out = os.path.join(scratch_dir, "orders")
     counts = orders.run_order_job(spark, tables("sf0.001"), out)
     assert counts["input_rows"] == counts["invalid_rows"] + counts["duplicate_rows"] + counts["kept_rows"]
+    assert counts == orders.order_log_accounting(spark, tables("sf0.001")).first().asDict()
     region_csv = _csv_text(f"{out}/orders_by_region")
     orders.run_order_job(spark, tables("sf0.001"), out)
     assert _csv_text(f"{out}/orders_by_region") == region_csv

@@ -15,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import (
@@ -548,10 +548,14 @@ def run_order_job(spark: SparkSession, root: str, out: str) -> dict[str, int]:
     marked = mark_kept(tag_orders(read_table(spark, root, "order_log")))
     marked = marked.persist()
     try:
-        counts = accounting_of(marked).first().asDict()
-        log.info("order cleaning: %s", counts)
-        cleaned = finish_cleaned(marked.where(F.col("is_kept")))
+        # The accounting is gathered while the cleaned table is written, not in a pass of its
+        # own: the observed rows are every marked row, before the kept-rows filter.
+        accounting = Observation("order_accounting")
+        observed = marked.observe(accounting, *_counts(marked))
+        cleaned = finish_cleaned(observed.where(F.col("is_kept")))
         sinks.replace_table(cleaned, f"{out}/orders_cleaned")
+        counts = {k: int(v) for k, v in accounting.get.items()}
+        log.info("order cleaning: %s", counts)
         sinks.replace_table(rejects_of(marked), f"{out}/order_rejects")
         cleaned_back = spark.read.parquet(f"{out}/orders_cleaned")
         partials = partials_of(cleaned_back).persist()
