@@ -125,3 +125,27 @@ def test_injected_defects_are_deterministic_and_cleanable(spark):
     assert untouched.join(recleaned, "line_no", "left_anti").count() == 0
     assert spoiled.count() > clean_rows.count()
     assert spoiled.select("line_no").distinct().count() == spoiled.count()
+
+
+def test_daily_trend_sums_trailing_calendar_days_across_gaps(spark):
+    d = dt.date(2026, 2, 1)
+    # (order_day, status, row_count, revenue_sum) partial rows; day 3-8 has no orders.
+    rows = [(d, "completed", 2, 10.0), (d, "completed", 1, 5.0), (d, "cancelled", 4, 99.0),
+            (d + dt.timedelta(days=1), "completed", 3, 30.0),
+            (d + dt.timedelta(days=9), "completed", 1, 1.5),
+            (d + dt.timedelta(days=12), "completed", 2, 2.5),
+            (None, "completed", 7, 70.0)]
+    partials = spark.createDataFrame(
+        rows, "order_day date, status string, row_count bigint, revenue_sum double")
+    got = sorted(tuple(r) for r in orders.daily_trend_of(partials).collect())
+    per_day = {}
+    for day, status, n, revenue in rows:
+        if status == "completed" and day is not None:
+            o, r = per_day.get(day, (0, 0.0))
+            per_day[day] = (o + n, r + revenue)
+    expected = []
+    for day, (o, r) in sorted(per_day.items()):
+        window = [v for k, v in per_day.items() if 0 <= (day - k).days <= 6]
+        expected.append((day, o, r, sum(v[0] for v in window), sum(v[1] for v in window)))
+    assert got == expected
+    assert got[2][3:] == (1, 1.5)

@@ -279,6 +279,29 @@ def orders_by_region(spark: SparkSession, root: str) -> DataFrame:
     return region_report(partials_of(orders_cleaned(spark, root)))
 
 
+def daily_trend_of(partials: DataFrame, days: int = 7) -> DataFrame:
+    """Completed orders and revenue per order day, with sums over the trailing ``days`` days.
+
+    The trailing window covers calendar days (a day without orders adds nothing), so the sums
+    are right across gaps. Its input is one row per order day, a table bounded by the calendar
+    rather than by the number of orders, so it is ranked as a whole.
+    """
+    per_day = (partials.where((F.col("status") == "completed") & F.col("order_day").isNotNull())
+               .groupBy("order_day")
+               .agg(F.sum("row_count").alias("total_orders"),
+                    F.sum("revenue_sum").alias("total_revenue")))
+    day_number = F.datediff(F.col("order_day"), F.lit("1970-01-01").cast("date"))
+    trailing = Window.orderBy(day_number).rangeBetween(-(days - 1), 0)
+    return per_day.select("order_day", "total_orders", "total_revenue",
+                          F.sum("total_orders").over(trailing).alias(f"orders_{days}d"),
+                          F.sum("total_revenue").over(trailing).alias(f"revenue_{days}d"))
+
+
+def daily_revenue_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Completed orders and revenue per order day with trailing seven-day sums."""
+    return daily_trend_of(partials_of(orders_cleaned(spark, root)))
+
+
 def region_report_from_partials(partials: DataFrame, first_day: dt.date | str | None = None,
                                 last_day: dt.date | str | None = None) -> DataFrame:
     """Roll stored partials for order days in [first_day, last_day] up into the region report."""

@@ -228,12 +228,23 @@ SELECT CAST(ingested_at AS DATE) AS ingest_day,
        count(*) AS orders
 FROM cleaned GROUP BY 1, 2"""
 
+DAILY_REVENUE_TREND = f"""WITH {TAGGED_ORDERS},
+per_day AS (
+  SELECT CAST(order_date AS DATE) AS order_day, count(*) AS total_orders,
+         sum(coalesce(revenue, 0)) AS total_revenue
+  FROM cleaned WHERE status = 'completed' AND order_date IS NOT NULL GROUP BY 1)
+SELECT order_day, total_orders, total_revenue,
+       sum(total_orders) OVER w AS orders_7d, sum(total_revenue) OVER w AS revenue_7d
+FROM per_day
+WINDOW w AS (ORDER BY order_day RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)"""
+
 REFERENCE_SQL = {
     "orders_cleaned": ORDERS_CLEANED,
     "order_log_accounting": ORDER_LOG_ACCOUNTING,
     "order_log_rejects": ORDER_LOG_REJECTS,
     "orders_by_category": ORDERS_BY_CATEGORY,
     "orders_by_hour": ORDERS_BY_HOUR,
+    "daily_revenue_trend": DAILY_REVENUE_TREND,
     "orders_by_region": ORDERS_BY_REGION,
     "orders_by_region_from_partials": ORDERS_BY_REGION_FROM_PARTIALS,
     "daily_order_partials": DAILY_ORDER_PARTIALS,
