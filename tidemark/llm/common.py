@@ -24,6 +24,11 @@ def stored(df: DataFrame) -> DataFrame:
     return materialize(df)
 
 
+def stored_links(df: DataFrame) -> DataFrame:
+    """``stored`` for tables of ids and links, which are small beside the corpus: one file a core."""
+    return stored(df.coalesce(df.sparkSession.sparkContext.defaultParallelism))
+
+
 def sized(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     """``df`` (a stored table) marked for broadcast if it has at most ``limit`` rows.
 

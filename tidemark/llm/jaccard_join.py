@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import corpus_table, sized, stored, without_ids
+from tidemark.llm.common import corpus_table, sized, stored, stored_links, without_ids
 from tidemark.llm.components import connected_components
 from tidemark.llm.shingles import mix, shingled
 
@@ -135,23 +135,23 @@ def may_link(a: str, b: str, percent: int) -> Column:
 
 def similar(pairs: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
     """The ``pairs`` (``a, b``, ids of documents) whose whole sets are similar enough."""
-    pairs = stored(pairs)
+    pairs = stored_links(pairs)
     flat = np.zeros(1, dtype=np.uint8)
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), as_lists(list(ordered_sets(batch.column(1), width, flat)))], names=["id", "shingles"])
+            kept = []
+            for one, two in zip(ordered_sets(batch.column(2), width, flat), ordered_sets(batch.column(3), width, flat)):
+                common = len(np.intersect1d(one, two, assume_unique=True))
+                kept.append(100 * common >= percent * (len(one) + len(two) - common))
+            yield batch.select([0, 1]).filter(pa.array(kept, pa.bool_()))
 
-    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-    whole = stored(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-                   .join(sized(ids), "doc_id", "left_semi").select("doc_id", "text")
-                   .mapInArrow(sets, "id long, shingles array<long>"))
-    one = whole.select(F.col("id").alias("a"), F.col("shingles").alias("first"))
-    two = whole.select(F.col("id").alias("b"), F.col("shingles").alias("second"))
-    common = F.size(F.array_intersect("first", "second"))
-    return stored(pairs.join(one, "a").join(two, "b").where(
-        100 * common >= percent * (F.size("first") + F.size("second") - common)).select("a", "b"))
+    ids = stored_links(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    texts = stored(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+                   .join(sized(ids), "doc_id", "left_semi"))
+    side = lambda key, text: texts.select(F.col("doc_id").alias(key), F.col("text").alias(text))
+    return stored(pairs.join(side("a", "one"), "a").join(side("b", "two"), "b").select("a", "b", "one", "two")
+                  .mapInArrow(compare, "a long, b long"))
 
 
 def join_similar(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -167,27 +167,27 @@ def join_similar(documents: DataFrame, width: int = 5, percent: int = 80) -> Dat
     levels = shingle_levels(documents, width)
     sets = stored(prefixes(documents, width, percent, levels))
     filled = sets.where("n > 0 and doc_id is not null")
-    distinct = stored(filled.groupBy("n", "set_1", "set_2").agg(
+    distinct = stored_links(filled.groupBy("n", "set_1", "set_2").agg(
         F.min("doc_id").alias("id"), F.first("prefix_key").alias("prefix_key"), F.count("*").alias("copies")))
     groups = filled.groupBy("n", "prefix_key").agg(F.min("doc_id").alias("group"), F.first("prefix").alias("prefix"))
     postings = stored(shared_only(groups.select(
         F.posexplode("prefix").alias("at", "shingle"), "group", "n").select("shingle", "at", "group", "n")))
-    members = stored(distinct.join(
+    members = stored_links(distinct.join(
         distinct.groupBy("n", "prefix_key").agg(F.min("id").alias("group")), ["n", "prefix_key"]).select("id", "group"))
 
-    earliest = stored(postings.groupBy("shingle").agg(F.min(F.struct("at", "n", "group")).alias("e")).select("shingle", "e.*"))
+    earliest = stored_links(postings.groupBy("shingle").agg(F.min(F.struct("at", "n", "group")).alias("e")).select("shingle", "e.*"))
     near = (postings.alias("p").join(earliest.alias("e"), "shingle").where("p.group <> e.group")
             .where(may_link("p", "e", percent)).groupBy(F.col("p.group").alias("a"), F.col("e.group").alias("b")).count()
             .groupBy("a").agg(F.max_by("b", F.struct("count", -F.col("b"))).alias("b")))
     links = similar(near.unionByName(members.where("id <> group").select(
         F.col("id").alias("a"), F.col("group").alias("b"))), documents, width, percent)
 
-    parts = connected_components(links)
-    placed = stored(members.join(parts, members["id"] == parts["node"], "left").select(
+    parts = stored_links(connected_components(links))
+    placed = stored_links(members.join(sized(parts.withColumnRenamed("node", "id")), "id", "left").select(
         "id", "group", F.coalesce("component", "id").alias("part")))
     units = postings.join(placed.select("group", "part").distinct(), "group").groupBy(
         "shingle", "part", "n", "at").agg(F.collect_set("group").alias("groups"))
-    units = stored(units)
+    units = stored_links(units)
     apart = (units.alias("x").join(units.alias("y"), "shingle").where("x.part < y.part").where(may_link("x", "y", percent))
              .select(F.col("x.part").alias("part_a"), F.col("y.part").alias("part_b"), F.explode("x.groups").alias("group_a"),
                      F.col("y.groups").alias("groups_b"))
@@ -198,9 +198,9 @@ def join_similar(documents: DataFrame, width: int = 5, percent: int = 80) -> Dat
     side = lambda s: placed.select(F.col("id").alias(s), F.col("group").alias(f"group_{s}"), F.col("part").alias(f"part_{s}"))
     pairs = (apart.unionByName(within).distinct().join(side("a"), ["group_a", "part_a"])
              .join(side("b"), ["group_b", "part_b"]).select("a", "b"))
-    parts = stored(connected_components(links.unionByName(similar(pairs, documents, width, percent))))
+    parts = stored_links(connected_components(links.unionByName(similar(pairs, documents, width, percent))))
 
-    copies = stored(distinct.where("copies > 1").select("n", "set_1", "set_2", "id"))
+    copies = stored_links(distinct.where("copies > 1").select("n", "set_1", "set_2", "id"))
     named = sets.join(sized(copies), ["n", "set_1", "set_2"], "left").select(
         "doc_id", "n", F.coalesce("id", "doc_id").alias("node"))
     return named.join(sized(parts), "node", "left").select(
