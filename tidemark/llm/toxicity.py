@@ -63,11 +63,14 @@ class SentenceModel:
         return 1 - clean, worst, most
 
 
-def telling_features(documents: list[set[str]], toxic: np.ndarray) -> dict[str, int]:
+def telling_features(texts: list[str | None], toxic: np.ndarray) -> dict[str, int]:
     """Numbers for the features that toxic documents hold far more often than others."""
-    share, everywhere = toxic.mean(), Counter(f for d in documents for f in d)
-    there = Counter(f for d, bad in zip(documents, toxic) if bad for f in d)
-    chosen = sorted(f for f, n in there.items() if n >= MIN_TOXIC and n - share * everywhere[f]
+    held = lambda text: features(WORD.findall((text or "").lower()))
+    there = Counter(f for text, bad in zip(texts, toxic) if bad for f in held(text))
+    there = {f: n for f, n in there.items() if n >= MIN_TOXIC}
+    everywhere = Counter(f for text in texts for f in held(text) if f in there)
+    share = toxic.mean()
+    chosen = sorted(f for f, n in there.items() if n - share * everywhere[f]
                     >= MIN_DEVIATIONS * math.sqrt(share * (1 - share) * everywhere[f]))
     return {f: i for i, f in enumerate(chosen)}
 
@@ -77,7 +80,7 @@ def fit(texts: list[str | None], toxic: list[int]) -> SentenceModel:
     if len(set(toxic)) < 2:
         return SentenceModel({}, 0.0)
     y = np.array(toxic, dtype=float)
-    known = telling_features([features(WORD.findall((t or "").lower())) for t in texts], y)
+    known = telling_features(texts, y)
     sentence, feature, document = [], [], []
     for at, text in enumerate(texts):
         for part in SENTENCE_END.split((text or "").lower()):
