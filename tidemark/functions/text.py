@@ -15,15 +15,15 @@ UNICODE_SPACE_CLASS = (
 
 # A number as typed in a sheet: optional sign, digits with an optional fraction, an optional
 # exponent, surrounded by nothing but ASCII spaces.
-NUMERIC_TEXT = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
+NUMERIC_TEXT = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 
 # Digits only, once surrounding ASCII spaces are trimmed.
-DIGITS_TEXT = r"^ *[0-9]+ *$"
+DIGITS_TEXT = r"^ *[0-9]+ *\z"
 
 
 def is_blank(c: Column) -> Column:
     """True when the value is null, empty, or only Unicode white space (tabs, U+3000, ...)."""
-    return c.isNull() | c.rlike(f"^{UNICODE_SPACE_CLASS}*$")
+    return c.isNull() | c.rlike(f"^{UNICODE_SPACE_CLASS}*\\z")
 
 
 def not_blank(c: Column) -> Column:

@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DATE_TIME_T = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})$"
-DATE_TIME_SPACE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
-DATE_TIME_EITHER = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2}):([0-9]{2})$"
-DATE_ONLY = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
-CLOCK = r"^([0-9]{1,2}):([0-9]{2})$"
+DATE_TIME_T = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
+DATE_TIME_SPACE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
+DATE_TIME_EITHER = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
+DATE_ONLY = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
+CLOCK = r"^([0-9]{1,2}):([0-9]{2})\z"
 
 
 def _digits(c: Column, start: int, length: int) -> Column:

@@ -125,11 +125,13 @@ def _anomalies(rows: DataFrame, bucket, name: str, threshold: float) -> DataFram
 
 
 def anomaly_minutes_of(rows: DataFrame, threshold: float = 50.0) -> DataFrame:
-    return _anomalies(rows, F.date_format("timestamp", "HH:mm"), "minute", threshold)
+    return _anomalies(rows, F.format_string("%02d:%02d", F.hour("timestamp"), F.minute("timestamp")), "minute", threshold)
 
 
 def anomaly_minutes_dated_of(rows: DataFrame, threshold: float = 50.0) -> DataFrame:
-    return _anomalies(rows, F.date_trunc("minute", "timestamp").cast("timestamp_ntz"),
+    return _anomalies(rows, F.make_timestamp_ntz(
+        F.year("timestamp"), F.month("timestamp"), F.day("timestamp"), F.hour("timestamp"),
+        F.minute("timestamp"), F.lit(0)),
                       "minute_start", threshold)
 
 
@@ -149,7 +151,9 @@ def server_error_bursts_of(rows: DataFrame, threshold: float = 50.0,
     islands); each island becomes one burst with its summed counts. Bursts shorter than
     ``min_minutes`` are left out.
     """
-    per_minute = rows.groupBy("server", F.date_trunc("minute", "timestamp").cast("timestamp_ntz")
+    per_minute = rows.groupBy("server", F.make_timestamp_ntz(
+        F.year("timestamp"), F.month("timestamp"), F.day("timestamp"), F.hour("timestamp"),
+        F.minute("timestamp"), F.lit(0))
                               .alias("minute_start")).agg(
         F.count(F.lit(1)).alias("request_count"), _error_count().alias("error_count"))
     rate = round_half_even(ratio(F.col("error_count"), F.col("request_count")) * 100, 1)

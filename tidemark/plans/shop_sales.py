@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import empty_to_null, not_blank, numeric_or_null, strict_date
 from tidemark.operators.dedup import keep_per_key
 from tidemark.sources import sinks
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import read_table, table_path
 
 TEXT_COLUMNS = ["order_id", "product_id", "product_name", "category", "customer_id"]
 # Columns the contract requires, in contract order.
@@ -22,7 +22,7 @@ REQUIRED_COLUMNS = ["order_id", "product_id", "category", "quantity", "unit_pric
                     "customer_id"]
 # Categories the contract allows, compared exactly.
 ALLOWED_CATEGORIES = ["Electronics", "Clothing", "Food", "Books"]
-ORDER_ID_PATTERN = r"^ORD-[0-9]{8}$"
+ORDER_ID_PATTERN = r"^ORD-[0-9]{8}\z"
 
 
 class ContractViolation(ValueError):
@@ -98,9 +98,14 @@ def violations_of(sheet: DataFrame) -> DataFrame:
             .select("line_no", "_v.rule", "_v.value"))
 
 
+def sheet_as_stored(spark: SparkSession, root: str) -> DataFrame:
+    """The sheet with the columns it has, so that the contract can tell which are missing."""
+    return spark.read.parquet(table_path(root, "shop_orders"))
+
+
 def contract_violations(spark: SparkSession, root: str) -> DataFrame:
     """Every violation of the sales sheet's contract."""
-    return violations_of(read_table(spark, root, "shop_orders"))
+    return violations_of(sheet_as_stored(spark, root))
 
 
 def require_contract(sheet: DataFrame, sample: int = 20) -> None:
@@ -135,7 +140,11 @@ def clean_contract(sheet: DataFrame) -> DataFrame:
 
 def contract_clean(spark: SparkSession, root: str) -> DataFrame:
     """Contract-checked sales rows (quarantine mode)."""
-    return clean_contract(read_table(spark, root, "shop_orders"))
+    sheet = sheet_as_stored(spark, root)
+    missing = missing_columns(sheet)
+    if missing:
+        raise ContractViolation(f"missing required columns: {', '.join(missing)}")
+    return clean_contract(sheet)
 
 
 def daily_category_sales_of(clean: DataFrame) -> DataFrame:

@@ -39,18 +39,29 @@ def required_pages(successes: DataFrame, endpoint: str, schema: str = EMPLOYEE_P
     first = successes.where((F.col("endpoint") == endpoint) & (F.col("page") == 1))
     totals = first.select("branch", F.from_json("body", schema)["pagination"]["total_pages"]
                           .alias("_total"))
-    return totals.select("branch", F.explode(F.sequence(F.lit(1), F.col("_total").cast("int")))
+    return totals.where("_total >= 1").select("branch", F.explode(F.sequence(F.lit(1), F.col("_total").cast("int")))
                          .alias("page"))
 
 
+def _on(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Join on ``keys``, where nulls are equal: an API without branches has null ones."""
+    right = right.select(*[F.col(k).alias(f"_{k}") for k in keys])
+    return left.join(right, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys], how)
+
+
+def same_page(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+    """Rows of ``left`` whose page is (or with ``left_anti`` isn't) in ``right``."""
+    return _on(left, right, ["branch", "page"], how)
+
+
 def check_complete(responses: DataFrame, successes: DataFrame, endpoint: str) -> None:
     """Raise ``PageFetchError`` when a requested page or branch never succeeded."""
     asked = responses.where(F.col("endpoint") == endpoint)
     needed = required_pages(successes, endpoint)
     got = successes.where(F.col("endpoint") == endpoint).select("branch", "page")
-    missing_pages = needed.join(got, ["branch", "page"], "left_anti")
-    branches = asked.select("branch").distinct()
-    missing_branches = branches.join(needed.select("branch").distinct(), "branch", "left_anti")
+    missing_pages = same_page(needed, got, "left_anti")
+    # A branch without any page is complete once its first page says so.
+    missing_branches = _on(asked.select("branch").distinct(), got.where("page = 1"), ["branch"], "left_anti")
     problems = (missing_pages.select("branch", F.col("page").cast("int"))
                 .unionByName(missing_branches.select("branch", F.lit(1).alias("page")))
                 .limit(20).collect())
@@ -65,7 +76,7 @@ def employee_records(responses: DataFrame, endpoint: str = "/api/employees",
     """Typed employee records of every announced page, with the page's branch."""
     successes = first_successes(responses.where(F.col("endpoint") == endpoint), max_attempts)
     check_complete(responses, successes, endpoint)
-    used = successes.join(required_pages(successes, endpoint), ["branch", "page"], "left_semi")
+    used = same_page(successes, required_pages(successes, endpoint), "left_semi")
     records = used.select("branch", F.explode(F.from_json("body", EMPLOYEE_PAGE_SCHEMA)["data"])
                           .alias("r"))
     return records.select(

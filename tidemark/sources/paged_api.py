@@ -82,10 +82,9 @@ def fetch_paged(spark: SparkSession, fetch: Fetch, endpoint: str, branches: list
     first_pages = materialize(first_pages)
     total = F.from_json("body", "struct<pagination: struct<total_pages: int>>")[
         "pagination"]["total_pages"]
-    later = (first_pages.where(F.col("http_status") == 200)
-             .select("endpoint", "branch", F.explode(F.sequence(F.lit(2), F.greatest(total, F.lit(1))))
-                     .alias("page"))
-             .where(F.col("page") >= 2))
+    later = (first_pages.where((F.col("http_status") == 200) & (total >= 2))
+             .select("endpoint", "branch", F.explode(F.sequence(F.lit(2), F.greatest(total, F.lit(2))))
+                     .alias("page")))
     later_pages = _fetch(later.repartition(parallelism), fetch, max_attempts, wait)
     return materialize(_numbered(first_pages.unionByName(later_pages)))
 

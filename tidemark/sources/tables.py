@@ -1,7 +1,7 @@
 """Declared schemas of the raw tables and a reader that applies them.
 
 Every raw table is read with its schema declared up front rather than inferred, so a changed
-export fails loudly at the scan and dirty columns (dates, numbers typed by hand) stay text until a
+export fails before any row is read and dirty columns (dates, numbers typed by hand) stay text until a
 job coerces them explicitly.
 """
 
@@ -50,6 +50,22 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+class MissingColumns(ValueError):
+    """A stored table lacks columns that its jobs need."""
+
+
+def missing_columns(spark: SparkSession, root: str, name: str) -> list[str]:
+    """Declared columns that the stored table lacks, from the files' own schema."""
+    stored = set(spark.read.parquet(table_path(root, name)).columns)
+    return [c for c in SCHEMAS[name].fieldNames() if c not in stored]
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read raw table ``name`` from ``root`` with its declared schema."""
+    """Read raw table ``name`` from ``root`` with its declared schema.
+
+    Raises ``MissingColumns`` if the stored table lacks a declared column.
+    """
+    missing = missing_columns(spark, root, name)
+    if missing:
+        raise MissingColumns(f"{table_path(root, name)} lacks {', '.join(missing)}")
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))

@@ -22,16 +22,23 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions import hour_of, strict_timestamp
 from tidemark.plans.orders import ORDER_LOG_COLUMNS, region_report, tag_orders
 from tidemark.session import checkpoint_root
-from tidemark.sources.tables import SCHEMAS
+from tidemark.sources.sinks import write_csv
+from tidemark.sources.tables import SCHEMAS, table_path
 
 log = logging.getLogger(__name__)
 
 SUMMARY_KEYS = ["region", "category", "hour", "status"]
+SUMMARY_SCHEMA = T.StructType([
+    T.StructField("region", T.StringType()), T.StructField("category", T.StringType()),
+    T.StructField("hour", T.IntegerType()), T.StructField("status", T.StringType()),
+    T.StructField("row_count", T.LongType()), T.StructField("quantity_sum", T.LongType()),
+    T.StructField("revenue_sum", T.DoubleType())])
 _PAYLOAD = [c for c in ORDER_LOG_COLUMNS if c != "order_id"]
 
 
@@ -44,11 +51,15 @@ class StreamLayout:
         self.output = f"{self.work_dir}/emitted"
         self.summary = f"{self.work_dir}/summary"
         self.progress = f"{self.work_dir}/progress"
+        self.report = f"{self.work_dir}/orders_by_region"
 
 
 def read_order_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet",
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """The order export files under ``source_dir`` as a stream, oldest files first."""
+    """The order export files under ``source_dir`` as a stream, oldest files first.
+
+    ``source_dir`` is a folder of Parquet files.
+    """
     reader = (spark.readStream.schema(SCHEMAS["order_log"])
               .option("pathGlobFilter", file_glob)
               .option("latestFirst", "false"))
@@ -82,6 +93,16 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath).isDirectory()
+
+
+def _read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """What micro-batches wrote under ``path``; empty if none of them had a row."""
+    return spark.read.schema(T.StructType([*schema, T.StructField("batch_id", T.LongType())])).parquet(path)
+
+
 def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
     (df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
@@ -92,7 +113,9 @@ def make_batch_handler(layout: StreamLayout):
 
     The micro-batch holds, for every order touched by the batch, its first valid row ever.
     Orders first seen in this batch are those whose first row lies above the high-water mark:
-    the largest line_no emitted by earlier batches (rows arrive in line_no order). The batch is
+    the largest valid line_no of earlier batches. Files must arrive in line_no order: a batch with
+    an order whose rows all lie below the mark is refused, as the order might be lost or already
+    be out with a later row. The batch is
     evaluated once, by writing those rows; the summary and the mark are computed from the
     written partition.
     """
@@ -104,22 +127,27 @@ def make_batch_handler(layout: StreamLayout):
             done = (spark.read.parquet(layout.progress).where(F.col("batch_id") < batch_id)
                     .agg(F.max("hwm"), F.max("batch_id")).first())
             prev_hwm, prev_batch = done[0], done[1]
+        if prev_hwm is not None:
+            late = batch.where(F.col("last_line") <= prev_hwm).agg(F.min("last_line")).first()[0]
+            if late is not None:
+                raise ValueError(f"order stream batch {batch_id}: line {late} arrived after line {prev_hwm}; "
+                                 "deliver the export's files in line order, or all of them in one batch")
         fresh = batch if prev_hwm is None else batch.where(F.col("first.line_no") > prev_hwm)
         emitted = fresh.select("order_id", *[F.col(f"first.{c}").alias(c) for c in _PAYLOAD])
         _write_partition(emitted.select(*ORDER_LOG_COLUMNS), layout.output, batch_id)
 
-        written = (spark.read.parquet(layout.output).where(F.col("batch_id") == batch_id)
-                   .drop("batch_id"))
+        written = (_read_batches(spark, layout.output, SCHEMAS["order_log"])
+                   .where(F.col("batch_id") == batch_id).drop("batch_id"))
         sums = _summary_sums(written)
         if prev_batch is not None:
-            before = (spark.read.parquet(layout.summary)
+            before = (_read_batches(spark, layout.summary, SUMMARY_SCHEMA)
                       .where(F.col("batch_id") == prev_batch).drop("batch_id"))
             sums = before.unionByName(sums).groupBy(*SUMMARY_KEYS).agg(
                 F.sum("row_count").alias("row_count"),
                 F.sum("quantity_sum").alias("quantity_sum"),
                 F.sum("revenue_sum").alias("revenue_sum"))
         _write_partition(sums, layout.summary, batch_id)
-        batch_max = written.agg(F.max("line_no")).first()[0]
+        batch_max = batch.agg(F.max("last_line")).first()[0]
         marks = [v for v in (prev_hwm, batch_max) if v is not None]
         hwm = max(marks) if marks else None
         _write_partition(spark.createDataFrame([(hwm,)], "hwm bigint"), layout.progress, batch_id)
@@ -145,9 +173,10 @@ def start_order_stream(spark: SparkSession, source_dir: str, work_dir: str,
 
 def drain_order_stream(spark: SparkSession, source_dir: str, work_dir: str,
                        file_glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> None:
-    """Process every file present, resuming from the checkpoint, and wait until done."""
+    """Process every file present, resuming from the checkpoint, and write the regional report."""
     query = start_order_stream(spark, source_dir, work_dir, file_glob, max_files_per_trigger)
     query.awaitTermination()
+    write_csv(regional_report(spark, work_dir), StreamLayout(work_dir).report)
 
 
 def emitted_orders(spark: SparkSession, work_dir: str) -> DataFrame:
@@ -155,18 +184,16 @@ def emitted_orders(spark: SparkSession, work_dir: str) -> DataFrame:
     layout = StreamLayout(work_dir)
     if not _exists(spark, layout.output):
         return spark.createDataFrame([], SCHEMAS["order_log"])
-    return spark.read.parquet(layout.output).select(*ORDER_LOG_COLUMNS)
+    return _read_batches(spark, layout.output, SCHEMAS["order_log"]).select(*ORDER_LOG_COLUMNS)
 
 
 def current_summary(spark: SparkSession, work_dir: str) -> DataFrame:
     """The running summary after the latest completed micro-batch."""
     layout = StreamLayout(work_dir)
-    schema = ("region string, category string, hour int, status string, row_count bigint, "
-              "quantity_sum bigint, revenue_sum double")
     if not _exists(spark, layout.progress):
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], SUMMARY_SCHEMA)
     last = spark.read.parquet(layout.progress).agg(F.max("batch_id")).first()[0]
-    return (spark.read.parquet(layout.summary).where(F.col("batch_id") == last)
+    return (_read_batches(spark, layout.summary, SUMMARY_SCHEMA).where(F.col("batch_id") == last)
             .select(*SUMMARY_KEYS, "row_count", "quantity_sum", "revenue_sum"))
 
 
@@ -182,7 +209,11 @@ def _fresh_work_dir(spark: SparkSession) -> str:
 
 def _drain_tables_root(spark: SparkSession, root: str) -> str:
     work = _fresh_work_dir(spark)
-    drain_order_stream(spark, root.rstrip("/"), work, file_glob="order_log.parquet")
+    table = table_path(root, "order_log")
+    if _is_folder(spark, table):
+        drain_order_stream(spark, table, work)
+    else:
+        drain_order_stream(spark, root.rstrip("/"), work, file_glob=table.rpartition("/")[2])
     return work
 
 
