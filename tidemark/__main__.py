@@ -69,7 +69,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "query":
         df = find_query(args.name)(spark, args.tables)
         if args.csv:
-            sinks.write_csv(df, args.csv)
+            sinks.write_csv(df, args.csv, single_file=False)
         if args.parquet:
             sinks.replace_table(df, args.parquet)
         if args.show is not None or not (args.csv or args.parquet):

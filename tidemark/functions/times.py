@@ -51,3 +51,9 @@ def clock_minutes(c: Column) -> Column:
 
 def hour_of(ts: Column) -> Column:
     return F.hour(ts).cast("int")
+
+
+def minute_index(ts: Column) -> Column:
+    """Whole minutes since 1970-01-01 00:00 of a timestamp_ntz, independent of the time zone."""
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
+    return days * 1440 + F.hour(ts) * 60 + F.minute(ts)

@@ -7,11 +7,13 @@ inside it) rather than a per-group sort; the approximate variant uses ``percenti
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import hour_of, nan_to_null, round_half_even, strict_timestamp
+from tidemark.functions.times import minute_index
 from tidemark.operators.stats import exact_median
+from tidemark.session import materialize
 from tidemark.sources import sinks
 from tidemark.sources.tables import read_table
 
@@ -45,8 +47,12 @@ def _finish(imputed: DataFrame) -> DataFrame:
 
 
 def impute_by(df: DataFrame, value: str, key: str, fills: DataFrame, fill: str) -> DataFrame:
-    """Fill null ``value`` from ``fills`` (one row per non-null ``key``)."""
-    joined = df.join(fills.withColumnRenamed(key, "_fill_key"),
+    """Fill null ``value`` from ``fills`` (one row per non-null ``key``).
+
+    ``fills`` is stored first: Spark then knows its size and broadcasts it when it is small,
+    without shuffling ``df`` by a key that may have only a few values.
+    """
+    joined = df.join(materialize(fills).withColumnRenamed(key, "_fill_key"),
                      df[key] == F.col("_fill_key"), "left")
     return (joined.withColumn(value, F.coalesce(F.col(value), F.col(fill)))
             .drop("_fill_key", fill))
@@ -103,9 +109,39 @@ def hourly_access(spark: SparkSession, root: str) -> DataFrame:
     return hourly_access_of(access_cleaned(spark, root))
 
 
+def sessions_of(cleaned: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Visits: a user's rows with at most ``gap_minutes`` between one and the next.
+
+    Rows are first combined in slots of ``gap_minutes``, which never hold a longer gap, so a user
+    with a large share of all rows reaches the window as one row per slot.
+    """
+    slots = cleaned.groupBy(
+        "user_id", F.floor(minute_index(F.col("timestamp")) / gap_minutes).alias("_slot")).agg(
+        F.min("timestamp").alias("_start"), F.max("timestamp").alias("_end"),
+        F.count(F.lit(1)).alias("_rows"), F.sum("duration_sec").alias("_duration"),
+        F.count_if(F.col("action") == "purchase").alias("_purchases"),
+        F.count_if(F.col("action") == "add_to_cart").alias("_cart"))
+    by_time = Window.partitionBy("user_id").orderBy("_slot")
+    begins = F.col("_start") > F.lag("_end").over(by_time) + F.make_dt_interval(mins=F.lit(gap_minutes))
+    visits = slots.withColumn("_begins", F.coalesce(begins, F.lit(True)).cast("int")).withColumn(
+        "_visit", F.sum("_begins").over(by_time))
+    bought = F.sum("_purchases") > 0
+    return visits.groupBy("user_id", "_visit").agg(
+        F.min("_start").alias("session_start"), F.max("_end").alias("session_end"),
+        F.sum("_rows").alias("access_count"),
+        F.coalesce(F.sum("_duration"), F.lit(0.0)).alias("total_duration"),
+        bought.alias("has_purchased"),
+        ((F.sum("_cart") > 0) & ~bought).alias("cart_abandoned")).drop("_visit")
+
+
+def access_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Visits of each user: when they began and ended and whether a cart was left behind."""
+    return sessions_of(access_cleaned(spark, root))
+
+
 def run_access_job(spark: SparkSession, root: str, out: str) -> None:
     """Write the cleaned log (Parquet, replaced) and the two summaries as CSV."""
     sinks.replace_table(access_cleaned(spark, root), f"{out}/access_cleaned")
     cleaned = spark.read.parquet(f"{out}/access_cleaned")
-    sinks.write_csv(user_summary_of(cleaned), f"{out}/user_summary", ["user_id"])
+    sinks.write_csv(user_summary_of(cleaned), f"{out}/user_summary", ["user_id"], single_file=False)
     sinks.write_csv(hourly_access_of(cleaned), f"{out}/hourly_access", ["hour"])

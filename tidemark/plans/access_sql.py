@@ -38,8 +38,22 @@ SELECT hour, count(page) AS access_count, count(DISTINCT user_id) AS unique_user
        round_even(avg(duration_sec) * 10, 0) / 10 AS avg_duration
 FROM cleaned GROUP BY hour"""
 
+ACCESS_SESSIONS = f"""WITH {CLEANED},
+marked AS (
+  SELECT *, CASE WHEN timestamp - lag(timestamp) OVER w <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS begins
+  FROM cleaned WINDOW w AS (PARTITION BY user_id ORDER BY timestamp)),
+numbered AS (
+  SELECT *, sum(begins) OVER (PARTITION BY user_id ORDER BY timestamp) AS visit FROM marked)
+SELECT user_id, min(timestamp) AS session_start, max(timestamp) AS session_end,
+       count(*) AS access_count, coalesce(sum(duration_sec), 0.0) AS total_duration,
+       coalesce(bool_or(action = 'purchase'), false) AS has_purchased,
+       coalesce(bool_or(action = 'add_to_cart'), false) AND NOT coalesce(bool_or(action = 'purchase'), false)
+         AS cart_abandoned
+FROM numbered GROUP BY user_id, visit"""
+
 REFERENCE_SQL = {
     "access_cleaned": ACCESS_CLEANED,
     "user_summary": USER_SUMMARY,
     "hourly_access": HOURLY_ACCESS,
+    "access_sessions": ACCESS_SESSIONS,
 }

@@ -11,9 +11,10 @@ import datetime as dt
 import json
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions import ratio
 from tidemark.operators.cdc import (
     apply_changes,
     change_details,
@@ -24,6 +25,7 @@ from tidemark.operators.cdc import (
     differs,
     reduce_to_one_per_key,
 )
+from tidemark.plans.orders import orders_cleaned
 from tidemark.sources import sinks
 from tidemark.sources.tables import SCHEMAS, read_table
 
@@ -168,13 +170,10 @@ def run_incremental_extract(spark: SparkSession, root: str, out: str, state_file
                             snapshot=None, first_mark: dt.date = DEFAULT_MARK) -> dt.date:
     """Extract rows changed since the stored mark, then store the largest updated_at extracted.
 
-    The mark lives in a one-row JSON table at ``state_file``; the next run starts from it.
+    The mark lives in a one-row JSON table at ``state_file``; the next run starts from it. A mark
+    that can't be read is an error, since starting over would extract rows twice.
     """
-    try:
-        stored = spark.read.json(state_file).first()
-        mark = _as_date(stored["mark"]) if stored else first_mark
-    except Exception:
-        mark = first_mark
+    mark = _as_date(spark.read.json(state_file).first()["mark"]) if sinks.exists(spark, state_file) else first_mark
     rows = products_changed_since(spark, root, snapshot, mark)
     sinks.replace_table(rows, out)
     newest = spark.read.parquet(out).agg(F.max("updated_at")).first()[0]
@@ -230,6 +229,42 @@ def stock_alerts(spark: SparkSession, root: str, low_below: int = 10) -> DataFra
     return changes.unionByName(low)
 
 
+def versions_of(snapshots: DataFrame) -> DataFrame:
+    """Every distinct record of a product with the exports between which it was listed unchanged."""
+    days = snapshots.select("snapshot_date").distinct()
+    by_day = Window.orderBy("snapshot_date")     # one row per export date
+    days = days.select("snapshot_date", F.row_number().over(by_day).alias("_number"),
+                       F.lead("snapshot_date").over(by_day).alias("_next"))
+    records = snapshots.select("snapshot_date", *PRODUCT_COLUMNS).distinct().join(
+        F.broadcast(days), "snapshot_date")
+    run = F.col("_number") - F.row_number().over(Window.partitionBy(*PRODUCT_COLUMNS).orderBy("_number"))
+    return (records.withColumn("_run", run).groupBy(*PRODUCT_COLUMNS, "_run")
+            .agg(F.min("snapshot_date").alias("valid_from"), F.max_by("_next", "_number").alias("valid_to"))
+            .drop("_run").withColumn("is_current", F.col("valid_to").isNull()))
+
+
+def product_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Product history: each version of each product and the dates it was valid."""
+    return versions_of(read_table(spark, root, "product_snapshots"))
+
+
+def run_versions_job(spark: SparkSession, root: str, out: str) -> None:
+    """Write the product history as a Parquet table, replacing the earlier one."""
+    sinks.replace_table(product_versions(spark, root), out)
+
+
+def stock_cover(spark: SparkSession, root: str, window_days: int = 7) -> DataFrame:
+    """Days that each product's stock lasts at its sales of the latest ``window_days``."""
+    last_day = latest_dates(read_table(spark, root, "product_snapshots"), 1)[0]
+    day = F.to_date("order_date")
+    sold = (orders_cleaned(spark, root).where(F.col("status") == "completed")
+            .where(day.between(F.lit(last_day - dt.timedelta(days=window_days - 1)), F.lit(last_day)))
+            .groupBy(KEY).agg(F.sum("quantity").alias("units_sold")))
+    products = apply_product_changes(spark, root).select(KEY, "stock").join(sold, KEY, "left")
+    return products.select(KEY, "stock", F.coalesce("units_sold", F.lit(0)).alias("units_sold")).withColumn(
+        "days_of_cover", ratio(F.col("stock") * window_days, F.col("units_sold")))
+
+
 def run_cdc_job(spark: SparkSession, root: str, out: str, prev_date=None, curr_date=None) -> dict:
     """Write the change report as CSV (INSERT, DELETE, UPDATE, UNCHANGED order) and log counts."""
     snaps = read_table(spark, root, "product_snapshots")
@@ -239,7 +274,7 @@ def run_cdc_job(spark: SparkSession, root: str, out: str, prev_date=None, curr_d
     try:
         report = report_of(pairs).withColumn("_order", change_type_order())
         sinks.write_csv(report.orderBy("_order", KEY, "changed_columns", "details").drop("_order"),
-                        out)
+                        out, single_file=False)
         counts = summary_of(snaps, pairs, prev_day, curr_day).first().asDict()
     finally:
         pairs.unpersist()
@@ -250,7 +285,4 @@ def run_cdc_job(spark: SparkSession, root: str, out: str, prev_date=None, curr_d
 def run_apply_job(spark: SparkSession, root: str, table_root: str, prev_date=None,
                   curr_date=None) -> str:
     """Write the applied product table as a new version beside earlier ones; return its path."""
-    current = sinks.latest_version(spark, table_root)
-    version = 1 if current is None else int(current.rsplit("/v", 1)[1]) + 1
-    return sinks.write_new_version(
-        spark, apply_product_changes(spark, root, prev_date, curr_date), table_root, version)
+    return sinks.write_next_version(spark, apply_product_changes(spark, root, prev_date, curr_date), table_root)

@@ -4,6 +4,8 @@ Exports are compared with a full outer join on product_id; the two-export jobs d
 two latest snapshot dates and the history jobs compare every pair of consecutive dates.
 """
 
+from tidemark.plans.orders_sql import TAGGED_ORDERS
+
 COMPARED = ["product_name", "category", "price", "stock", "status", "updated_at"]
 
 LATEST_TWO = """
@@ -114,6 +116,32 @@ UNION ALL
 SELECT pair, product_id, 'low_stock', stock_old, stock_new
 FROM pairs WHERE change_type IN ('INSERT', 'UPDATE', 'UNCHANGED') AND stock_new < 10"""
 
+PRODUCT_VERSIONS = """WITH days AS (
+  SELECT snapshot_date, row_number() OVER (ORDER BY snapshot_date) AS number,
+         lead(snapshot_date) OVER (ORDER BY snapshot_date) AS next_day
+  FROM (SELECT DISTINCT snapshot_date FROM product_snapshots)),
+listed AS (SELECT DISTINCT product_id, product_name, category, price, stock, status, updated_at, snapshot_date
+           FROM product_snapshots),
+runs AS (
+  SELECT *, number - row_number() OVER (
+    PARTITION BY product_id, product_name, category, price, stock, status, updated_at ORDER BY number) AS run
+  FROM listed JOIN days USING (snapshot_date))
+SELECT product_id, product_name, category, price, stock, status, updated_at,
+       min(snapshot_date) AS valid_from,
+       (SELECT next_day FROM days WHERE days.snapshot_date = max(runs.snapshot_date)) AS valid_to,
+       max(snapshot_date) = (SELECT max(snapshot_date) FROM days) AS is_current
+FROM runs GROUP BY product_id, product_name, category, price, stock, status, updated_at, run"""
+
+STOCK_COVER = f"""WITH {TAGGED_ORDERS},
+latest AS (SELECT max(snapshot_date) AS day FROM product_snapshots),
+sold AS (SELECT product_id, sum(quantity) AS units FROM cleaned, latest
+         WHERE status = 'completed' AND CAST(order_date AS DATE) BETWEEN day - 6 AND day
+         GROUP BY product_id),
+products AS ({APPLY_PRODUCT_CHANGES})
+SELECT product_id, stock, CAST(coalesce(units, 0) AS BIGINT) AS units_sold,
+       stock * 7 / nullif(units, 0) AS days_of_cover
+FROM products LEFT JOIN sold USING (product_id)"""
+
 REFERENCE_SQL = {
     "cdc_report": CDC_REPORT,
     "cdc_summary": CDC_SUMMARY,
@@ -126,4 +154,6 @@ REFERENCE_SQL = {
     "product_change_history": PRODUCT_CHANGE_HISTORY,
     "price_change_audit": PRICE_CHANGE_AUDIT,
     "stock_alerts": STOCK_ALERTS,
+    "product_versions": PRODUCT_VERSIONS,
+    "stock_cover": STOCK_COVER,
 }

@@ -87,7 +87,7 @@ def run_hr_job(spark: SparkSession, root: str, out: str, as_of: dt.date = DEFAUL
             log.warning("%d employee records have no salary; department means will fill them",
                         profile["salary"])
         enriched = enrich_employees(records, department_list(responses))
-        sinks.write_csv(enriched, f"{out}/employees", ["id"])
+        sinks.write_csv(enriched, f"{out}/employees", ["id"], single_file=False)
         sinks.write_csv(department_report_of(enriched, as_of), f"{out}/department_report",
                         ["department_name"])
     finally:

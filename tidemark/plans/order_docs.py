@@ -17,6 +17,7 @@ from tidemark.operators.dedup import keep_per_key
 from tidemark.operators.relational import dense_ids, global_positions
 from tidemark.sources import sinks
 from tidemark.session import materialize
+from tidemark.sources.files import read_documents
 from tidemark.sources.json_docs import explode_items, parse_order_docs, typed_items
 from tidemark.sources.tables import read_table
 
@@ -98,13 +99,13 @@ def customer_spend_of(items: DataFrame, orders: DataFrame, customers: DataFrame)
 def customer_spend(spark: SparkSession, root: str) -> DataFrame:
     """Completed order amount per customer from the normalised tables."""
     parsed = parsed_docs(spark, root)
-    return customer_spend_of(items_of(parsed), orders_of(parsed), customers_of(parsed))
+    return customer_spend_of(explode_items(usable(parsed)), orders_of(parsed), customers_of(parsed))
 
 
 def product_ranking(spark: SparkSession, root: str) -> DataFrame:
     """Quantities sold per product over completed orders, largest first, with positions."""
     parsed = parsed_docs(spark, root)
-    per_product = completed_items(items_of(parsed), orders_of(parsed)).groupBy(
+    per_product = completed_items(explode_items(usable(parsed)), orders_of(parsed)).groupBy(
         "product_id", "product_name").agg(F.sum("quantity").alias("total_quantity"))
     order = [F.desc_nulls_last("total_quantity"), F.asc_nulls_last("product_id"),
              F.asc_nulls_last("product_name")]
@@ -143,13 +144,67 @@ def customer_source_membership(spark: SparkSession, root: str) -> DataFrame:
                        F.coalesce("in_order_docs", F.lit(False)).alias("in_order_docs"))
 
 
+def bought_together(baskets: DataFrame) -> DataFrame:
+    """Pairs of products that share ``baskets`` (``products``, a sorted array of distinct ids).
+
+    ``lift`` tells how much more often than by chance. Pairs are made within one order at a time.
+    """
+    n = baskets.count()
+    each = materialize(baskets.select(F.explode("products").alias("product")).groupBy("product").count())
+    later = F.posexplode("products").alias("_at", "product_a")
+    pairs = (baskets.select("products", later)
+             .select("product_a", F.explode(F.slice("products", F.col("_at") + 2, F.size("products"))).alias("product_b"))
+             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("order_count")))
+    side = lambda s: each.select(F.col("product").alias(f"product_{s}"), F.col("count").alias(f"orders_{s}"))
+    return pairs.join(side("a"), "product_a").join(side("b"), "product_b").select(
+        "product_a", "product_b", "order_count", "orders_a", "orders_b",
+        (F.col("order_count").cast("double") * n / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift"))
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products in the same completed order, each order in its latest version."""
+    parsed = parsed_docs(spark, root)
+    done = orders_of(parsed).where(F.col("status") == "completed").select("doc_id")
+    products = F.array_sort(F.array_distinct(F.array_compact(F.transform("items", lambda i: i["product_id"]))))
+    return bought_together(materialize(
+        usable(parsed).join(done, "doc_id", "left_semi").select(products.alias("products"))
+        .where(F.size("products") > 0)))
+
+
+def run_customer_upsert(spark: SparkSession, root: str, table_root: str,
+                        cutoff: dt.datetime = DEFAULT_UPSERT_CUTOFF) -> str:
+    """Write the upserted customer table as a new version beside earlier ones; return its path."""
+    return sinks.write_next_version(spark, customer_upsert(spark, root, cutoff), table_root)
+
+
 def run_order_docs_job(spark: SparkSession, root: str, out: str) -> None:
     """Write customers, orders and items as typed Parquet tables and quarantine bad documents.
 
     Each table is replaced as a whole. Rejected documents are written unchanged (with their
     reason) to ``order_doc_rejects``.
     """
-    docs = read_table(spark, root, "order_docs")
+    write_order_tables(read_table(spark, root, "order_docs"), out)
+
+
+def import_order_files(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """Load JSON files that hold an array ``orders`` each, and write the order tables under ``out``.
+
+    Returns one row per order in file order; a field that is missing or null is null.
+    """
+    rows = materialize(read_documents(spark, path, "orders"))
+    write_order_tables(rows.select(F.col("row_no").alias("doc_id"), F.lit(None).cast("timestamp_ntz").alias("received_at"),
+                                   F.to_json("element").alias("body")), out)
+    text = lambda at, name: F.try_variant_get("element", f"$.{at}", "string").alias(name)
+    return rows.select(
+        F.col("row_no").alias("order_no"), text("order_id", "order_id"), text("order_date", "order_date"),
+        text("status", "status"), text("customer.id", "customer_id"), text("customer.name", "customer_name"),
+        text("customer.email", "customer_email"),
+        F.size(F.try_variant_get("element", "$.items", "array<variant>")).alias("item_count")).withColumn(
+        "item_count", F.when(F.col("item_count") >= 0, F.col("item_count")))
+
+
+def write_order_tables(docs: DataFrame, out: str) -> None:
+    """Write customers, orders, items and rejected documents of ``docs`` under ``out``."""
     parsed = parse_order_docs(docs).persist()
     try:
         sinks.replace_table(customers_of(parsed).select("customer_id", "name", "email"),

@@ -88,6 +88,17 @@ SELECT coalesce(a.customer_id, b.customer_id) AS customer_id,
        a.customer_id IS NOT NULL AS in_order_log, b.customer_id IS NOT NULL AS in_order_docs
 FROM a FULL OUTER JOIN b ON a.customer_id = b.customer_id"""
 
+PRODUCTS_BOUGHT_TOGETHER = f"""WITH {DOCS},
+lines AS (SELECT DISTINCT doc_id, product_id FROM items WHERE product_id IS NOT NULL
+          AND doc_id IN (SELECT doc_id FROM orders WHERE status = 'completed')),
+per_product AS (SELECT product_id, count(*) AS n FROM lines GROUP BY product_id),
+pairs AS (SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS order_count
+          FROM lines a JOIN lines b ON a.doc_id = b.doc_id AND a.product_id < b.product_id
+          GROUP BY a.product_id, b.product_id)
+SELECT product_a, product_b, order_count, a.n AS orders_a, b.n AS orders_b,
+       order_count * (SELECT count(DISTINCT doc_id) FROM lines) / (a.n * b.n) AS lift
+FROM pairs JOIN per_product a ON product_a = a.product_id JOIN per_product b ON product_b = b.product_id"""
+
 REFERENCE_SQL = {
     "normalized_customers": NORMALIZED_CUSTOMERS,
     "normalized_orders": NORMALIZED_ORDERS,
@@ -98,4 +109,5 @@ REFERENCE_SQL = {
     "product_ranking": PRODUCT_RANKING,
     "customer_upsert": CUSTOMER_UPSERT,
     "customer_source_membership": CUSTOMER_SOURCE_MEMBERSHIP,
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER,
 }

@@ -33,8 +33,9 @@ from tidemark.operators.dedup import (
     keep_unique_keys,
 )
 from tidemark.operators.defects import inject_defects as spoil_rows
-from tidemark.operators.relational import flag_max, global_positions, pivot_sum, top_label
+from tidemark.operators.relational import flag_max, global_positions, pivot_sum
 from tidemark.operators.stats import exact_median
+from tidemark.session import materialize
 from tidemark.sources import sinks
 from tidemark.sources.tables import read_table
 
@@ -407,12 +408,12 @@ def customer_totals_of(cleaned: DataFrame) -> DataFrame:
 def orders_with_customer_totals(spark: SparkSession, root: str) -> DataFrame:
     """Every cleaned order row with its customer's order count and completed revenue.
 
-    The per-customer totals are a partial aggregate joined back on customer_id; a guest account
-    holding a large share of the rows meets a single totals row, and adaptive execution splits
-    its partition of the join.
+    The per-customer totals are stored first. Both sides of the join then come straight from
+    a shuffle, or the totals are small enough to broadcast, so adaptive execution can split the
+    rows of a guest account that holds a large share of the orders.
     """
     cleaned = orders_cleaned(spark, root)
-    totals = customer_totals_of(cleaned)
+    totals = materialize(customer_totals_of(cleaned))
     return (cleaned.join(totals, "customer_id", "left")
             .select("line_no", "order_id", "customer_id", "revenue", "customer_orders",
                     "customer_revenue"))
@@ -421,9 +422,9 @@ def orders_with_customer_totals(spark: SparkSession, root: str) -> DataFrame:
 def repeat_customer_orders(spark: SparkSession, root: str, min_completed: int = 3) -> DataFrame:
     """All cleaned orders of customers with at least ``min_completed`` completed orders."""
     cleaned = orders_cleaned(spark, root)
-    repeaters = (cleaned.where(F.col("status") == "completed").groupBy("customer_id")
-                 .agg(F.count(F.lit(1)).alias("_done"))
-                 .where(F.col("_done") >= min_completed).select("customer_id"))
+    repeaters = materialize(cleaned.where(F.col("status") == "completed").groupBy("customer_id")
+                            .agg(F.count(F.lit(1)).alias("_done"))
+                            .where(F.col("_done") >= min_completed).select("customer_id"))
     return (cleaned.join(repeaters, "customer_id", "left_semi")
             .select("line_no", "order_id", "customer_id", "status", "revenue"))
 
@@ -439,6 +440,25 @@ def customer_revenue_ranking(spark: SparkSession, root: str) -> DataFrame:
         "customer_id", "completed_orders", "total_revenue", "position")
 
 
+def retention_of(cleaned: DataFrame) -> DataFrame:
+    """Per week of first completed order and week after it: customers who ordered again."""
+    week = F.trunc(F.to_date("order_date"), "week")
+    weeks = (cleaned.where(F.col("status") == "completed").select("customer_id", week.alias("_week")).distinct()
+             .withColumn("cohort_week", F.min("_week").over(Window.partitionBy("customer_id"))))
+    active = weeks.groupBy(
+        "cohort_week", (F.datediff("_week", "cohort_week") / 7).cast("int").alias("weeks_later")).agg(
+        F.count(F.lit(1)).alias("active_customers"))
+    size = F.max("active_customers").over(Window.partitionBy("cohort_week"))  # all are active in week 0
+    return active.withColumn("cohort_size", size).select(
+        "cohort_week", "weeks_later", "cohort_size", "active_customers",
+        round_half_even(ratio(F.col("active_customers"), F.col("cohort_size")), 4).alias("retention_rate"))
+
+
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many customers of each first-order week come back in the weeks after."""
+    return retention_of(orders_cleaned(spark, root))
+
+
 # ---------------------------------------------------------------------------------------------
 # Row expressions and statistics
 
@@ -497,7 +517,32 @@ def order_products_without_snapshot(spark: SparkSession, root: str) -> DataFrame
     """Distinct ordered product ids that no catalogue export lists."""
     ordered = orders_cleaned(spark, root).where(F.col("product_id").isNotNull()).select("product_id")
     listed = read_table(spark, root, "product_snapshots").select("product_id")
-    return ordered.join(listed, "product_id", "left_anti").distinct()
+    return ordered.distinct().join(listed, "product_id", "left_anti")
+
+
+def price_drift_of(cleaned: DataFrame, snapshots: DataFrame, warn_share: float = 0.05) -> DataFrame:
+    """Per order day and category: gaps between unit prices and that day's catalogue prices.
+
+    A product listed at several prices on a day has no catalogue price. The listed prices are
+    stored, so that the join can split the orders of a product that sells more than others.
+    """
+    listed = materialize(
+        snapshots.groupBy("product_id", F.col("snapshot_date").alias("order_day"))
+        .agg(F.min("price").alias("_price"), F.max("price").alias("_highest"))
+        .where(F.col("_price") == F.col("_highest")).drop("_highest"))
+    lines = cleaned.select(F.to_date("order_date").alias("order_day"), "category", "product_id", "unit_price")
+    gap = F.col("unit_price") - F.col("_price")
+    per_day = (lines.join(listed, ["product_id", "order_day"], "left").withColumn("_gap", gap)
+               .groupBy("order_day", "category").agg(
+        F.count(F.lit(1)).alias("line_count"), F.count("_gap").alias("compared_count"),
+        F.count_if(F.col("_gap") != 0).alias("off_count"),
+        F.avg("_gap").alias("mean_gap"), F.avg(F.abs("_gap")).alias("mean_abs_gap")))
+    return per_day.withColumn("is_flagged", ratio(F.col("off_count"), F.col("compared_count")) > warn_share)
+
+
+def order_price_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far order prices lie from the catalogue, flagging days priced off it."""
+    return price_drift_of(orders_cleaned(spark, root), read_table(spark, root, "product_snapshots"))
 
 
 def arrival_lag_of(cleaned: DataFrame) -> DataFrame:

@@ -238,6 +238,27 @@ SELECT order_day, total_orders, total_revenue,
 FROM per_day
 WINDOW w AS (ORDER BY order_day RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)"""
 
+CUSTOMER_RETENTION = f"""WITH {TAGGED_ORDERS},
+weeks AS (SELECT DISTINCT customer_id, CAST(date_trunc('week', order_date) AS DATE) AS week
+          FROM cleaned WHERE status = 'completed'),
+cohorts AS (SELECT customer_id, min(week) AS cohort_week FROM weeks GROUP BY customer_id),
+sizes AS (SELECT cohort_week, count(*) AS cohort_size FROM cohorts GROUP BY cohort_week)
+SELECT cohort_week, CAST((week - cohort_week) / 7 AS INTEGER) AS weeks_later, cohort_size,
+       count(*) AS active_customers, round_even(count(*) / cohort_size * 10000, 0) / 10000 AS retention_rate
+FROM weeks JOIN cohorts USING (customer_id) JOIN sizes USING (cohort_week)
+GROUP BY cohort_week, week, cohort_size"""
+
+ORDER_PRICE_DRIFT = f"""WITH {TAGGED_ORDERS},
+listed AS (SELECT product_id, snapshot_date, min(price) AS price FROM product_snapshots
+           GROUP BY product_id, snapshot_date HAVING count(DISTINCT price) = 1),
+gaps AS (SELECT CAST(c.order_date AS DATE) AS order_day, c.category, c.unit_price - l.price AS gap
+         FROM cleaned c LEFT JOIN listed l
+         ON c.product_id = l.product_id AND CAST(c.order_date AS DATE) = l.snapshot_date)
+SELECT order_day, category, count(*) AS line_count, count(gap) AS compared_count,
+       count_if(coalesce(gap <> 0, false)) AS off_count, avg(gap) AS mean_gap, avg(abs(gap)) AS mean_abs_gap,
+       CASE WHEN count(gap) > 0 THEN count_if(coalesce(gap <> 0, false)) / count(gap) > 0.05 END AS is_flagged
+FROM gaps GROUP BY order_day, category"""
+
 REFERENCE_SQL = {
     "orders_cleaned": ORDERS_CLEANED,
     "order_log_accounting": ORDER_LOG_ACCOUNTING,
@@ -264,4 +285,6 @@ REFERENCE_SQL = {
     "order_products_without_snapshot": ORDER_PRODUCTS_WITHOUT_SNAPSHOT,
     "daily_quality_gate": DAILY_QUALITY_GATE,
     "order_arrival_lag": ORDER_ARRIVAL_LAG,
+    "customer_retention": CUSTOMER_RETENTION,
+    "order_price_drift": ORDER_PRICE_DRIFT,
 }

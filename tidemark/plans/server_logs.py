@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import ratio, round_half_even, strict_timestamp
-from tidemark.functions.times import DATE_TIME_SPACE
+from tidemark.functions.times import DATE_TIME_SPACE, minute_index
 from tidemark.sources import sinks
+from tidemark.sources.files import read_lines
 from tidemark.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -135,12 +136,6 @@ def anomaly_minutes_dated_of(rows: DataFrame, threshold: float = 50.0) -> DataFr
                       "minute_start", threshold)
 
 
-def minute_index(ts) -> F.Column:
-    """Whole minutes since 1970-01-01 00:00 of a timestamp_ntz, independent of the time zone."""
-    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
-    return days * 1440 + F.hour(ts) * 60 + F.minute(ts)
-
-
 def server_error_bursts_of(rows: DataFrame, threshold: float = 50.0,
                            min_minutes: int = 2) -> DataFrame:
     """Runs of consecutive calendar minutes in which one server's error rate exceeds ``threshold``.
@@ -177,6 +172,37 @@ def server_error_bursts(spark: SparkSession, root: str) -> DataFrame:
     return server_error_bursts_of(parsed_log_lines(spark, root))
 
 
+def latency_percentiles_of(rows: DataFrame) -> DataFrame:
+    """Exact p50, p95 and p99 of ``response_time`` per endpoint, linear between ranks.
+
+    Equal times are counted before the shuffle, so an endpoint is ranked by its distinct
+    milliseconds rather than by its requests.
+    """
+    times = rows.groupBy("endpoint", "response_time").agg(F.count(F.lit(1)).alias("_count"))
+    upto = F.sum("_count").over(Window.partitionBy("endpoint").orderBy("response_time"))
+    total = F.sum("_count").over(Window.partitionBy("endpoint"))
+    ranked = times.select("endpoint", "response_time", "_count", upto.alias("_upto"), total.alias("_total"))
+
+    def percentile(share: float) -> F.Column:
+        rank = (F.col("_total") - 1) * F.lit(share)
+
+        def value_at(place: F.Column) -> F.Column:
+            here = (F.col("_upto") - F.col("_count") <= place) & (place < F.col("_upto"))
+            return F.max(F.when(here, F.col("response_time")))
+
+        low = value_at(F.floor(rank))
+        return low + F.max(rank - F.floor(rank)) * (value_at(F.ceil(rank)) - low)
+
+    return ranked.groupBy("endpoint").agg(
+        F.sum("_count").alias("request_count"), percentile(0.5).alias("p50"),
+        percentile(0.95).alias("p95"), percentile(0.99).alias("p99"))
+
+
+def endpoint_latency_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per endpoint: requests and the exact median, 95th and 99th percentile of response time."""
+    return latency_percentiles_of(parsed_log_lines(spark, root))
+
+
 def server_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Per server: requests, errors, error percentage and mean response time (1 decimal)."""
     return server_metrics_of(parsed_log_lines(spark, root))
@@ -198,15 +224,28 @@ def anomaly_minutes_dated(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_log_job(spark: SparkSession, root: str, out: str) -> dict[str, int]:
-    """Parse the logs once; write server, endpoint and minute reports as CSV; log line counts."""
-    tagged = parse_log_lines(read_table(spark, root, "server_log")).persist()
+    """Write the server, endpoint and minute reports of the table of log lines."""
+    return write_log_reports(read_table(spark, root, "server_log"), out)
+
+
+def import_log_files(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """Load log files (see ``read_lines``) as a table under ``out`` and write their reports there."""
+    sinks.replace_table(read_lines(spark, path), f"{out}/server_log.parquet")
+    lines = spark.read.parquet(f"{out}/server_log.parquet")
+    write_log_reports(lines, out)
+    return lines
+
+
+def write_log_reports(lines: DataFrame, out: str) -> dict[str, int]:
+    """Parse ``lines`` once; write server, endpoint and minute reports as CSV; return line counts."""
+    tagged = parse_log_lines(lines).persist()
     try:
         counts = tagged.agg(F.count_if(F.col("parsed")).alias("parsed"),
                             F.count_if(~F.col("parsed")).alias("skipped")).first().asDict()
         log.info("log lines: %s", counts)
         rows = tagged.where(F.col("parsed")).select("log_file", "line_no", *LOG_FIELDS)
         sinks.write_csv(server_metrics_of(rows), f"{out}/server_metrics", ["server"])
-        sinks.write_csv(endpoint_report_of(rows), f"{out}/endpoint_report")
+        sinks.write_csv(endpoint_report_of(rows), f"{out}/endpoint_report", single_file=False)
         sinks.write_csv(anomaly_minutes_of(rows), f"{out}/anomaly_minutes", ["minute"])
     finally:
         tagged.unpersist()

@@ -85,6 +85,13 @@ SELECT server, burst_start, burst_end, minutes, request_count, error_count,
        round_even(error_count / request_count * 100 * 10, 0) / 10 AS error_rate
 FROM b WHERE minutes >= 2"""
 
+ENDPOINT_LATENCY_PERCENTILES = f"""WITH {PARSED}
+SELECT endpoint, count(*) AS request_count,
+       quantile_cont(CAST(response_time AS DOUBLE), 0.5) AS p50,
+       quantile_cont(CAST(response_time AS DOUBLE), 0.95) AS p95,
+       quantile_cont(CAST(response_time AS DOUBLE), 0.99) AS p99
+FROM parsed GROUP BY endpoint"""
+
 REFERENCE_SQL = {
     "parsed_log_lines": PARSED_LOG_LINES,
     "log_line_accounting": LOG_LINE_ACCOUNTING,
@@ -94,4 +101,5 @@ REFERENCE_SQL = {
     "anomaly_minutes_dated": ANOMALY_MINUTES_DATED,
     "normalized_endpoint_report": NORMALIZED_ENDPOINT_REPORT,
     "server_error_bursts": SERVER_ERROR_BURSTS,
+    "endpoint_latency_percentiles": ENDPOINT_LATENCY_PERCENTILES,
 }

@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import empty_to_null, not_blank, numeric_or_null, strict_date
 from tidemark.operators.dedup import keep_per_key
 from tidemark.sources import sinks
-from tidemark.sources.tables import read_table, table_path
+from tidemark.sources.files import read_sheets
+from tidemark.sources.tables import SCHEMAS, read_table, table_path
 
 TEXT_COLUMNS = ["order_id", "product_id", "product_name", "category", "customer_id"]
 # Columns the contract requires, in contract order.
@@ -42,6 +43,19 @@ def shop_orders_typed(spark: SparkSession, root: str) -> DataFrame:
         "line_no")
 
 
+def import_sales_files(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """Load the sheet's CSV files as a table under ``out``; each row keeps its place in the files.
+
+    The table has the sheet's columns, so every sales job runs on it. The daily category report of
+    its conforming rows is written beside it.
+    """
+    columns = [c for c in SCHEMAS["shop_orders"].fieldNames() if c != "line_no"]
+    sinks.replace_table(read_sheets(spark, path, columns).withColumnRenamed("row_no", "line_no"),
+                        f"{out}/shop_orders.parquet")
+    run_contract_load(spark, out, f"{out}/daily_category_sales", strict=False)
+    return spark.read.parquet(f"{out}/shop_orders.parquet").select(F.col("line_no").alias("row_no"), *columns)
+
+
 def shop_orders_head(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """The first ``n`` rows of the sheet in file order."""
     return read_table(spark, root, "shop_orders").orderBy("line_no").limit(n)
@@ -80,6 +94,12 @@ def missing_columns(df: DataFrame, required: Sequence[str] = REQUIRED_COLUMNS) -
     return [c for c in required if c not in df.columns]
 
 
+def broken_rules() -> tuple[Column, Column]:
+    """Whether a row breaks the category rule, and the order id rule; never null."""
+    return (~F.coalesce(F.col("category").isin(ALLOWED_CATEGORIES), F.lit(False)),
+            ~F.coalesce(F.col("order_id").rlike(ORDER_ID_PATTERN), F.lit(False)))
+
+
 def violations_of(sheet: DataFrame) -> DataFrame:
     """One row per contract violation: line_no, rule and the offending value."""
     spark = sheet.sparkSession
@@ -87,8 +107,7 @@ def violations_of(sheet: DataFrame) -> DataFrame:
     schema = "line_no bigint, rule string, value string"
     if missing:
         return spark.createDataFrame([(None, "missing_column", c) for c in missing], schema)
-    bad_category = ~F.coalesce(F.col("category").isin(ALLOWED_CATEGORIES), F.lit(False))
-    bad_id = ~F.coalesce(F.col("order_id").rlike(ORDER_ID_PATTERN), F.lit(False))
+    bad_category, bad_id = broken_rules()
     checks = F.array_compact(F.array(
         F.when(bad_category, F.struct(F.lit("bad_category").alias("rule"),
                                       F.col("category").alias("value"))),
@@ -124,8 +143,8 @@ def clean_contract(sheet: DataFrame) -> DataFrame:
 
     Deduplication comes before the value checks, so a bad first copy removes a good later one.
     """
-    bad_lines = violations_of(sheet).select("line_no").distinct()
-    conforming = sheet.join(bad_lines, "line_no", "left_anti")
+    bad_category, bad_id = broken_rules()
+    conforming = sheet.where(~bad_category & ~bad_id)
     first = keep_per_key(conforming, ["order_id"], "line_no", keep="first")
     qty = numeric_or_null(F.col("quantity"))
     price = numeric_or_null(F.col("unit_price"))
@@ -180,7 +199,7 @@ def run_sales_job(spark: SparkSession, root: str, out: str) -> None:
     """Write cleaned sales and the product summary as CSV, replacing earlier output."""
     cleaned = sales_cleaned(spark, root).persist()
     try:
-        sinks.write_csv(cleaned, f"{out}/sales_cleaned", ["line_no"])
+        sinks.write_csv(cleaned, f"{out}/sales_cleaned", ["line_no"], single_file=False)
         sinks.write_csv(sales_by_product_of(cleaned), f"{out}/sales_by_product", ["product_name"])
     finally:
         cleaned.unpersist()

@@ -132,6 +132,6 @@ def run_workforce_job(spark: SparkSession, root: str, out: str) -> None:
     """Write integrity issues, department summary and employee hours as CSV reports."""
     tables = _tables(spark, root)
     sinks.write_csv(integrity_issues_of(*tables), f"{out}/integrity_issues",
-                    ["issue_type", "record_id", "detail"])
+                    ["issue_type", "record_id", "detail"], single_file=False)
     sinks.write_csv(dept_summary_of(*tables), f"{out}/dept_summary", ["dept_id"])
-    sinks.write_csv(employee_work_of(*tables), f"{out}/employee_work", ["emp_id"])
+    sinks.write_csv(employee_work_of(*tables), f"{out}/employee_work", ["emp_id"], single_file=False)

@@ -23,6 +23,16 @@ def _type_at(v: Column, path: str) -> Column:
     return F.schema_of_variant(F.variant_get(v, path, "variant"))
 
 
+def is_single_value(text: Column) -> Column:
+    """Whether nothing follows the first JSON value of ``text``; the parser would ignore it.
+
+    What follows the value would have to continue an array and an object alike, and nothing does.
+    """
+    in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.json_array_length(F.concat(F.lit('[{"value":'), text, F.lit("}]")))
+    return (in_array == 1) & (in_object == 1)
+
+
 def reject_reason(v: Column) -> Column:
     """'not_json', 'not_object', 'no_order_id' or null for a usable document."""
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
@@ -38,7 +48,7 @@ def parse_order_docs(docs: DataFrame, body: str = "body") -> DataFrame:
     Output columns: doc_id, received_at, reason, order_id, customer_id, customer_name,
     customer_email, order_date, status, items (array of Variant, one per item).
     """
-    v = F.try_parse_json(F.col(body))
+    v = F.when(is_single_value(F.col(body)), F.try_parse_json(F.col(body)))
     parsed = docs.select("doc_id", "received_at", v.alias("_v"))
     header = F.try_variant_get(F.col("_v"), "$", ORDER_HEADER_SCHEMA)
     return parsed.select(

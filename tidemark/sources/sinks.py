@@ -16,7 +16,8 @@ def write_csv(df: DataFrame, path: str, order_by: Sequence[str] | None = None,
 
     White space inside values is kept (Spark trims it by default). Small reports are sorted and
     written as one part so that a rerun gives byte-identical contents; an empty report still
-    produces a file holding the header.
+    produces a file holding the header. With ``single_file`` off, for results that grow with the
+    data, parts are written in parallel: each has a header, and their names follow the order.
     """
     if order_by:
         df = df.orderBy(*order_by)
@@ -57,6 +58,18 @@ def write_new_version(spark: SparkSession, df: DataFrame, table_root: str, versi
     return path
 
 
+def write_next_version(spark: SparkSession, df: DataFrame, table_root: str) -> str:
+    """Write ``df`` as the version after the highest one under ``table_root``; return its path."""
+    current = latest_version(spark, table_root)
+    return write_new_version(spark, df, table_root, 1 if current is None else int(current.rsplit("/v", 1)[1]) + 1)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, on any storage that Spark reaches."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def latest_version(spark: SparkSession, table_root: str) -> str | None:
     """Path of the highest version folder under ``table_root``, or None when there is none."""
     jvm = spark.sparkContext._jvm
