@@ -20,7 +20,3 @@ def ratio(numerator: Column, denominator: Column) -> Column:
 def nan_to_null(c: Column) -> Column:
     """NaN becomes null so that aggregates skip it like a missing value."""
     return F.when(~F.isnan(c), c)
-
-
-def zero_if_null(c: Column) -> Column:
-    return F.coalesce(c, F.lit(0))

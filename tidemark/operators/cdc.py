@@ -52,22 +52,17 @@ def diff_snapshots(prev: DataFrame, curr: DataFrame, keys: Sequence[str],
                    compared: Sequence[str]) -> DataFrame:
     """Full outer alignment of two exports with ``change_type`` and ``<col>_old``/``<col>_new``.
 
-    The rows of a full outer join on ``keys`` are built from three joins that Spark can split
-    when one key is hot: an inner join gives the pairs of keys in both exports, and two anti
-    joins give the keys only in one (null keys never match, so they land there). Adaptive
-    execution splits a skewed partition of an inner or anti join across tasks, which it cannot
-    do for a full outer join; a key listed k times in one export and m times in the other then
-    no longer makes its k * m pairs in a single task.
+    The rows of a full outer join on ``keys`` are built from two joins: a left join gives the
+    rows of the older export with their partners, and an anti join those only in the newer one
+    (null keys never match, so they land there). Adaptive execution splits the left side of
+    either join when one key is hot, which it cannot do for a full outer join.
     """
     keys = list(keys)
     old = _side(prev, keys, compared, "old", "_in_prev")
     new = _side(curr, keys, compared, "new", "_in_curr")
-    both = old.join(new, on=keys, how="inner")
-    columns = both.columns
-    deleted = old.join(new.select(*keys), on=keys, how="left_anti")
+    listed_before = old.join(new, on=keys, how="left")
     inserted = new.join(old.select(*keys), on=keys, how="left_anti")
-    joined = (both.unionByName(deleted, allowMissingColumns=True)
-              .unionByName(inserted, allowMissingColumns=True).select(*columns))
+    joined = listed_before.unionByName(inserted, allowMissingColumns=True)
     return joined.withColumn("change_type", _classify(compared))
 
 

@@ -26,6 +26,7 @@ from tidemark.operators.cdc import (
     reduce_to_one_per_key,
 )
 from tidemark.plans.orders import orders_cleaned
+from tidemark.session import materialize
 from tidemark.sources import sinks
 from tidemark.sources.tables import SCHEMAS, read_table
 
@@ -187,7 +188,7 @@ def run_incremental_extract(spark: SparkSession, root: str, out: str, state_file
 def apply_product_changes(spark: SparkSession, root: str, prev_date=None, curr_date=None) -> DataFrame:
     """The older export with the changes to the newer one applied, one row per product."""
     pairs = compare_exports(spark, root, prev_date, curr_date)
-    changes = pairs.select(KEY, "change_type", *[F.col(f"{c}_new").alias(c) for c in COMPARED])
+    changes = materialize(pairs.select(KEY, "change_type", *[F.col(f"{c}_new").alias(c) for c in COMPARED]))
     snaps = read_table(spark, root, "product_snapshots")
     prev_day, _ = choose_pair(snaps, prev_date, curr_date)
     target = export_of(snaps, prev_day).select(*PRODUCT_COLUMNS)
@@ -218,15 +219,11 @@ def price_change_audit(spark: SparkSession, root: str) -> DataFrame:
 def stock_alerts(spark: SparkSession, root: str, low_below: int = 10) -> DataFrame:
     """Stock-change alerts for updated products and low-stock alerts for current products."""
     pairs = history_pairs(spark, root)
-    base = [F.col("snapshot_date"), F.col(KEY)]
-    changes = pairs.where((F.col("change_type") == "UPDATE") & differs("stock")).select(
-        *base, F.lit("stock_change").alias("alert_type"), F.col("stock_old").alias("old_stock"),
-        F.col("stock_new").alias("new_stock"))
-    low = pairs.where(F.col("change_type").isin("INSERT", "UPDATE", "UNCHANGED")
-                      & F.col("stock_new").isNotNull() & (F.col("stock_new") < low_below)).select(
-        *base, F.lit("low_stock").alias("alert_type"), F.col("stock_old").alias("old_stock"),
-        F.col("stock_new").alias("new_stock"))
-    return changes.unionByName(low)
+    changed = (F.col("change_type") == "UPDATE") & differs("stock")
+    low = F.col("change_type").isin("INSERT", "UPDATE", "UNCHANGED") & (F.col("stock_new") < low_below)
+    alerts = F.array_compact(F.array(F.when(changed, F.lit("stock_change")), F.when(low, F.lit("low_stock"))))
+    return pairs.select("snapshot_date", KEY, F.explode(alerts).alias("alert_type"),
+                        F.col("stock_old").alias("old_stock"), F.col("stock_new").alias("new_stock"))
 
 
 def versions_of(snapshots: DataFrame) -> DataFrame:

@@ -482,7 +482,8 @@ def order_value_labels(spark: SparkSession, root: str, high_from: float = 100000
 
 def category_price_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per category: rows, exact median, sample deviation, first and last non-null price."""
-    cleaned = orders_cleaned(spark, root).where(F.col("category").isNotNull())
+    cleaned = materialize(orders_cleaned(spark, root).where(F.col("category").isNotNull())
+                          .select("category", "unit_price", "line_no"))
     priced = F.col("unit_price").isNotNull()
     basic = cleaned.groupBy("category").agg(
         F.count(F.lit(1)).alias("row_count"),
@@ -613,23 +614,14 @@ def run_order_job(spark: SparkSession, root: str, out: str) -> dict[str, int]:
     reports ``orders_by_category``, ``orders_by_region`` and ``orders_by_hour``. Returns the row
     accounting, which is also logged.
     """
-    marked = mark_kept(tag_orders(read_table(spark, root, "order_log")))
-    marked = marked.persist()
-    try:
-        counts = accounting_of(marked).first().asDict()
-        log.info("order cleaning: %s", counts)
-        cleaned = finish_cleaned(marked.where(F.col("is_kept")))
-        sinks.replace_table(cleaned, f"{out}/orders_cleaned")
-        sinks.replace_table(rejects_of(marked), f"{out}/order_rejects")
-        cleaned_back = spark.read.parquet(f"{out}/orders_cleaned")
-        partials = partials_of(cleaned_back).persist()
-        try:
-            sinks.replace_partitions(partials, f"{out}/daily_partials", ["order_day"])
-            sinks.write_csv(category_report(partials), f"{out}/orders_by_category", ["category"])
-            sinks.write_csv(region_report(partials), f"{out}/orders_by_region", ["region"])
-            sinks.write_csv(hour_report(partials), f"{out}/orders_by_hour", ["hour"])
-        finally:
-            partials.unpersist()
-    finally:
-        marked.unpersist()
+    marked = materialize(mark_kept(tag_orders(read_table(spark, root, "order_log"))))
+    counts = accounting_of(marked).first().asDict()
+    log.info("order cleaning: %s", counts)
+    sinks.replace_table(finish_cleaned(marked.where(F.col("is_kept"))), f"{out}/orders_cleaned")
+    sinks.replace_table(rejects_of(marked), f"{out}/order_rejects")
+    partials = materialize(partials_of(spark.read.parquet(f"{out}/orders_cleaned")))
+    sinks.replace_partitions(partials, f"{out}/daily_partials", ["order_day"])
+    sinks.write_csv(category_report(partials), f"{out}/orders_by_category", ["category"])
+    sinks.write_csv(region_report(partials), f"{out}/orders_by_region", ["region"])
+    sinks.write_csv(hour_report(partials), f"{out}/orders_by_hour", ["hour"])
     return counts
