@@ -16,7 +16,7 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import corpus_table, stored
@@ -87,19 +87,17 @@ def match_classes(counts: dict[int, int], capacity: int) -> list[tuple[int, int,
 def ranked_by_length(pieces: DataFrame) -> DataFrame:
     """``pieces`` with their rank (from 0) among pieces of equal length.
 
-    Pieces of a length are numbered within the partitions they were stored in; a partition's
-    numbers start after those of the partitions before it. No length is gathered in one task.
+    Pieces of a length are numbered within each ``part``, the task that stored them; a part's
+    numbers start after those of the parts before it. No length is gathered in one task. The part
+    is a stored column, as Spark may split the same files otherwise once executors come or go.
     """
-    from pyspark.sql import Window
-
-    placed = pieces.withColumn("_part", F.spark_partition_id())
-    tally = stored(placed.groupBy("length", "_part").count())
-    before = tally.select("length", "_part", (F.sum("count").over(
-        Window.partitionBy("length").orderBy("_part")) - F.col("count")).alias("_before"))
+    tally = stored(pieces.groupBy("length", "part").count())
+    before = tally.select("length", "part", (F.sum("count").over(
+        Window.partitionBy("length").orderBy("part")) - F.col("count")).alias("_before"))
     within = F.row_number().over(
-        Window.partitionBy("_part", "length").orderBy("doc_id", "piece", "ids_crc32")) - 1
-    return placed.withColumn("_within", within).join(before, ["length", "_part"]).withColumn(
-        "rank", F.col("_before") + F.col("_within")).drop("_part", "_within", "_before")
+        Window.partitionBy("part", "length").orderBy("doc_id", "piece", "ids_crc32")) - 1
+    return pieces.withColumn("_within", within).join(before, ["length", "part"]).withColumn(
+        "rank", F.col("_before") + F.col("_within")).drop("part", "_within", "_before")
 
 
 def pack(documents: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
@@ -112,7 +110,8 @@ def pack(documents: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id
     Returns per piece ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``.
     """
     spark = documents.sparkSession
-    pieces = stored(token_pieces(documents, tokenizer_file, capacity, end_id))
+    pieces = stored(token_pieces(documents, tokenizer_file, capacity, end_id)
+                    .withColumn("part", F.spark_partition_id()))
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     runs = spark.createDataFrame(
         match_classes(counts, capacity),
