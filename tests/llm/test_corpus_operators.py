@@ -176,6 +176,25 @@ def test_personal_data():
     assert [text[s:e] for k, s, e in personal_data.known_spans("4111 1111 1111 1111") for text in ["4111 1111 1111 1111"]] == ["4111 1111 1111 1111"]
 
 
+def test_addresses_equal_plain_patterns():
+    make = random.Random(3)                      # texts made up of the characters that matter
+    email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+    ip = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+    for _ in range(20_000):
+        text = "".join(make.choices("ab1_%@@.. -", k=24))
+        assert [s[1:] for s in personal_data.email_spans(text)] == [m.span() for m in email.finditer(text)]
+        text = "".join(make.choices("0123...  a", k=24))
+        assert [m.span() for m in personal_data.IP.finditer(text)] == [m.span() for m in ip.finditer(text)]
+
+
+def test_personal_data_of_a_very_long_text():
+    # An invented text: long runs of letters and digits, and many addresses.
+    text = "a" * 400_000 + " " + "1" * 400_000 + " b@c.de" * 20_000
+    known = personal_data.known_spans(text)
+    assert [k for k, _, _ in known] == ["email"] * 20_000
+    assert set(personal_data.labels(text, personal_data.nodes(text), known)) == {0, 1}
+
+
 def test_secrets(spark, nothing):
     # Credentials invented for the test.
     rows = [(1, "é password: hunter22 and token=abc"), (2, "AKIA" + "Q7" * 8 + " " + "0a" * 12), (3, None), (None, "x")]

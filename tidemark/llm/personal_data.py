@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import string
 from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -23,8 +24,10 @@ from pyspark.sql import functions as F
 from tidemark.llm.common import corpus_table
 
 KINDS = ("email", "ip", "card", "phone")
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+#: An address is looked for from its ``@`` on, so that long runs of letters are read only once.
+MAILBOX = string.ascii_letters + string.digits + "._%+-"
+DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 TELLING = re.compile(r"[0-9@]")
@@ -45,11 +48,23 @@ def luhn(digits: str) -> bool:
     return (sum(map(int, digits[-1::-2])) + sum(d - 9 if d > 9 else d for d in doubled)) % 10 == 0
 
 
+def email_spans(text: str) -> list[Span]:
+    """Leftmost mail addresses that don't overlap."""
+    found, free = [], 0                          # free: where the next address may begin
+    for match in DOMAIN.finditer(text):
+        before = text[max(free, text.rfind("@", free, match.start()) + 1):match.start()]
+        size = len(before) - len(before.rstrip(MAILBOX))
+        if size:
+            found.append(("email", match.start() - size, match.end()))
+            free = match.end()
+    return found
+
+
 def known_spans(text: str) -> list[Span]:
     """Matches of the patterns that hold valid values, as ``kind, start, end``."""
     if not TELLING.search(text):
         return []
-    found = [("email", *m.span()) for m in EMAIL.finditer(text)] if "@" in text else []
+    found = email_spans(text)
     found += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255
                                                                 for p in m.group().split("."))]
     for match in CARD.finditer(text):
@@ -89,10 +104,12 @@ def nodes(text: str) -> list[Node]:
     return found
 
 
-def labels(text: str, words: list[Node]) -> list[int]:
-    """For each word the number of the kind whose span it touches; 0 if none."""
-    spans = known_spans(text)
-    return [next((KINDS.index(k) + 1 for k, s, e in spans if s < w.end and w.start < e), 0) for w in words]
+def labels(text: str, words: list[Node], spans: list[Span]) -> list[int]:
+    """For each word the number of the first kind of ``KINDS`` whose span it touches; 0 if none."""
+    kinds = bytearray(len(text))                 # the kind of each character
+    for kind, start, end in reversed(spans):
+        kinds[start:end] = bytes([KINDS.index(kind) + 1]) * (end - start)
+    return [min(kinds[w.start:w.end].replace(b"\0", b""), default=0) for w in words]
 
 
 def edges(words: list[Node]) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
@@ -140,7 +157,7 @@ class Field(NamedTuple):
 def fit(texts: list[str]) -> Field:
     """Train the factors on words that the patterns labelled."""
     size = len(KINDS) + 1
-    documents = [(w, labels(t, w)) for t in texts if (w := nodes(t))]
+    documents = [(w, labels(t, w, known_spans(t))) for t in texts if (w := nodes(t))]
     number: dict[str, int] = {}
     seen: dict[str, int] = defaultdict(int)
     for words, _ in documents:
@@ -179,7 +196,7 @@ def fit(texts: list[str]) -> Field:
 def added_spans(text: str, known: list[Span], field: Field) -> list[Span]:
     """Words that the field labels and that no known span touches."""
     words = nodes(text) if TELLING.search(text) else []
-    free = [all(e <= w.start or w.end <= s for _, s, e in known) for w in words]
+    free = [not label for label in labels(text, words, known)]
     if not any(free):
         return []
     chance = field.probabilities(words)
