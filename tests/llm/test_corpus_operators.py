@@ -195,6 +195,16 @@ def test_personal_data_of_a_very_long_text():
     assert set(personal_data.labels(text, personal_data.nodes(text), known)) == {0, 1}
 
 
+def test_personal_data_sample(spark, nothing, monkeypatch):
+    taken = []
+    monkeypatch.setattr(personal_data, "fit", taken.append)
+    table = spark.range(5000).selectExpr("id as doc_id", "concat('call 555 ', id) as text")
+    personal_data.train(table, 500)
+    personal_data.train(nothing, 500)
+    expected = table.selectExpr("text", "xxhash64(doc_id) as h").orderBy("h").limit(500).collect()
+    assert taken == [[r["text"] for r in expected], []]
+
+
 def test_secrets(spark, nothing):
     # Credentials invented for the test.
     rows = [(1, "é password: hunter22 and token=abc"), (2, "AKIA" + "Q7" * 8 + " " + "0a" * 12), (3, None), (None, "x")]

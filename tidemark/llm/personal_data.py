@@ -205,9 +205,17 @@ def added_spans(text: str, known: list[Span], field: Field) -> list[Span]:
 
 
 def train(documents: DataFrame, size: int = SAMPLE_DOCUMENTS) -> Field:
-    """Train on at most ``size`` of ``documents``."""
-    sample = documents.where(F.col("text").rlike("[0-9]{3}|@")).select("doc_id", "text").orderBy(
-        F.xxhash64("doc_id"), "doc_id").limit(size)
+    """Train on at most ``size`` of ``documents``, those with the smallest hashes of their ids.
+
+    Hashes above what so many documents need are left out first; otherwise every task would send
+    ``size`` texts to the driver.
+    """
+    telling = F.col("text").rlike("[0-9]{3}|@")
+    share = 1.2 * size / max(1, documents.where(telling).count())
+    chance = F.xxhash64("doc_id")
+    if share < 1:
+        documents = documents.where(chance < int(share * 2 ** 64) - 2 ** 63)
+    sample = documents.where(telling).select("doc_id", "text").orderBy(chance, "doc_id").limit(size)
     return fit([r["text"] for r in sample.collect()])
 
 
