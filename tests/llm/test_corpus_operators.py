@@ -158,6 +158,28 @@ def test_main_text():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<nav>x</nav>") == ""
 
 
+@pytest.mark.parametrize("name", ["has-sidebar", "no-sidebar", "with-nav", "post comments-open"])
+def test_main_text_in_a_wrapper_named_after_its_layout(name):
+    body = "<p>" + "A long line of the story. " * 9 + "</p>"
+    beside = "<div class='sidebar'><p>Latest news</p></div><div id='comments'>" + "<p>I disagree, at length.</p>" * 40 + "</div>"
+    text = "Title\n" + "\n".join(["A long line of the story. " * 8 + "A long line of the story."] * 3)
+    for tag in ("article", "main", "div"):
+        page = f"<body><div class='{name}'><{tag}><h1>Title</h1>{body * 3}</{tag}>{beside}</div><p>Imprint</p></body>"
+        assert html_text.main_text(page) == text
+
+
+def test_main_text_keeps_all_sections_of_the_content():
+    body = lambda word, n: f"<p>{' '.join([word] * 40)}</p>" * n
+    text = lambda word, n: [" ".join([word] * 40)] * n
+    for tag in ("article", "div"):
+        page = f"<body><p>Home</p><{tag}><h1>Title</h1><div>{body('one', 6)}</div></{tag}><p>Imprint</p></body>"
+        assert html_text.main_text(page).split("\n") == ["Title", *text("one", 6)]
+        page = f"<body><p>Home</p><{tag}><div>{body('one', 6)}</div><div>{body('two', 2)}</div></{tag}><p>Imprint</p></body>"
+        assert html_text.main_text(page).split("\n") == text("one", 6) + text("two", 2)
+    page = f"<body><article>{body('one', 6)}</article><article>{body('two', 2)}</article></body>"
+    assert html_text.main_text(page).split("\n") == text("one", 6) + text("two", 2)
+
+
 def test_toxicity_finds_the_sentence():
     make = random.Random(5)                      # invented insults in otherwise random sentences
     plain = lambda n: ". ".join(" ".join(words(make.randint(0, 10 ** 6), 8)) for _ in range(n))

@@ -3,16 +3,20 @@
 A page is read once as a stream of parser events. Its text falls into blocks (paragraphs, headings,
 items), and each block has a ratio of its text to the tags in it. Ratios are smoothed along the page
 with a Gaussian, so that a short paragraph between long ones scores like its neighbours, and blocks
-above a threshold form clusters. The section of the page that holds most of the clustered text is its
-content; of this section all blocks are kept, short ones too, except for parts that are marked as
-navigation, adverts, forms, comments and the like.
+above a threshold form clusters. If most of the clustered text is in articles, these are the content;
+otherwise it is the innermost section that holds every long block and the heading above them. Of the
+content all blocks are kept, short ones too, except for parts that are marked as navigation, adverts,
+comments and the like. As such words also name layouts ("has-sidebar"), a mark only counts where the
+text without the marked part is the longer one.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -40,6 +44,9 @@ MARKS = frozenset(
     "sharing social related recommended comment comments disqus replies reply widget toolbar pager "
     "pagination search".split())
 WORDS = re.compile("[a-z]+")
+#: Names of the comments themselves, which can be longer than the article.
+THREAD = re.compile("(comments?|disqus|reply|replies)([-_](area|body|box|container|form|list|section|thread|wrapper))?")
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: An open element closes when one of these begins beside it.
 CLOSED_BY = {"p": frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl div table section article main aside nav "
                             "header footer form pre blockquote figure hr address fieldset".split()),
@@ -48,14 +55,36 @@ CLOSED_BY = {"p": frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl div table section arti
              "tr": frozenset(["tr"]), "dt": frozenset(["dt", "dd"]), "dd": frozenset(["dt", "dd"])}
 
 
+class Block(NamedTuple):
+    """A block of text: the section, outermost article and marked element around it (0: none)."""
+
+    section: int
+    article: int
+    mark: int
+    heading: bool
+    text: str
+    tags: int
+
+
+class Element(NamedTuple):
+    """An open element, and what a block in it is in."""
+
+    tag: str
+    section: int
+    article: int
+    mark: int
+    left_out: bool
+
+
 class PageBlocks(HTMLParser):
-    """Collects ``(section, text, tags)`` for each block of a page, boilerplate left out."""
+    """Collects the blocks of a page, without elements that never belong to an article."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[int, str, int]] = []
+        self.blocks: list[Block] = []
         self.parents = [0]                       # section: the one around it
-        self.open: list[tuple[str, int, bool]] = []  # element, section in it, left out
+        self.marks = [0]                         # marked element: the one around it
+        self.open = [Element("", 0, 0, 0, False)]
         self.text: list[str] = []
         self.tags = 0
 
@@ -63,18 +92,14 @@ class PageBlocks(HTMLParser):
         if self.text:
             words = "".join(self.text).split()
             if words:
-                self.blocks.append((self.section(), " ".join(words), self.tags))
+                _, section, article, mark, _ = self.open[-1]
+                around = next(e.tag for e in reversed(self.open) if e.tag not in INLINE)
+                self.blocks.append(Block(section, article, mark, around in HEADINGS, " ".join(words), self.tags))
                 self.tags = 0
             self.text = []
 
-    def section(self) -> int:
-        return self.open[-1][1] if self.open else 0
-
-    def hidden(self) -> bool:
-        return bool(self.open) and self.open[-1][2]
-
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.tags += 1
+        self.tags += not self.open[-1].left_out
         if tag == "br":
             self.text.append(" ")
         if tag in VOID:
@@ -84,43 +109,45 @@ class PageBlocks(HTMLParser):
         if tag not in INLINE:
             self.end_block()
             self.close_before(tag)
-        section = self.section()
+        _, section, article, mark, left_out = self.open[-1]
         if tag in SECTIONS:
             self.parents.append(section)
             section = len(self.parents) - 1
-        self.open.append((tag, section, self.hidden() or tag in LEFT_OUT or self.marked(tag, attrs)))
+        if tag in ("article", "main"):
+            article = article or section
+        elif tag not in ("html", "body"):
+            names = " ".join(value.lower() for name, value in attrs if name in ("class", "id", "role") and value)
+            left_out = left_out or tag in LEFT_OUT or any(map(THREAD.fullmatch, names.split())) or any(
+                name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs)
+            if not left_out and not MARKS.isdisjoint(WORDS.findall(names)):
+                self.marks.append(mark)
+                mark = len(self.marks) - 1
+        self.open.append(Element(tag, section, article, mark, left_out))
 
     def close_before(self, tag: str) -> None:
         """End elements, such as a paragraph, that ``tag`` ends without an end tag."""
-        for at in range(len(self.open) - 1, -1, -1):
-            name = self.open[at][0]
+        for at in range(len(self.open) - 1, 0, -1):
+            name = self.open[at].tag
             if tag in CLOSED_BY.get(name, ()):
                 del self.open[at:]
                 return
             if name not in INLINE:
                 return
 
-    @staticmethod
-    def marked(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in ("html", "body", "main", "article"):
-            return False
-        return any(name in ("class", "id", "role") and value and not MARKS.isdisjoint(WORDS.findall(value.lower()))
-                   or name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs)
-
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)         # as in browsers, "/" ends only void elements
 
     def handle_endtag(self, tag: str) -> None:
-        self.tags += 1
+        self.tags += not self.open[-1].left_out
         if tag not in INLINE:
             self.end_block()
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] == tag:
+        for at in range(len(self.open) - 1, 0, -1):
+            if self.open[at].tag == tag:
                 del self.open[at:]
                 return
 
     def handle_data(self, data: str) -> None:
-        if not self.hidden():
+        if not self.open[-1].left_out:
             self.text.append(data)
 
 
@@ -131,6 +158,62 @@ def smoothed(values: np.ndarray, width: float) -> np.ndarray:
     return np.convolve(np.pad(values, reach, mode="edge"), kernel / kernel.sum(), mode="valid")
 
 
+def ratios(blocks: list[Block], width: float, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """For each block the length of its text if it is in a cluster, else 0; and whether it is long by itself."""
+    length = np.array([len(b.text) for b in blocks], dtype=float)
+    ratio = length / np.maximum([b.tags for b in blocks], 1)
+    smooth = smoothed(ratio, width)
+    least = threshold * smooth.mean()
+    return np.where(smooth >= least, length, 0), ratio >= least
+
+
+def unmarked(blocks: list[Block], marks: list[int], clustered: np.ndarray) -> list[Block]:
+    """``blocks`` without those in marked elements, except where a mark covers the content itself.
+
+    While a marked element holds more text than all that is left without it, it counts as unmarked,
+    and so do those beside it with at least half as much. Of a page with articles only their text
+    is compared.
+    """
+    if not any(b.mark for b in blocks):
+        return blocks
+    if any(b.article for b in blocks):
+        clustered = np.array([len(b.text) if b.article else 0 for b in blocks], dtype=float)
+    own = np.bincount([b.mark for b in blocks], clustered, len(marks))
+    whole, inner = own.copy(), defaultdict(list)
+    for mark in range(len(marks) - 1, 0, -1):    # a marked element comes after those around it
+        whole[marks[mark]] += whole[mark]
+        inner[marks[mark]].append(mark)
+    shown, left, hidden = {0}, own[0], inner[0]
+    while hidden and (most := max(whole[m] for m in hidden)) > left:
+        freed = [m for m in hidden if whole[m] >= most / 2]
+        shown.update(freed)
+        left += sum(own[m] for m in freed)
+        hidden = [m for m in hidden if whole[m] < most / 2] + [i for m in freed for i in inner[m]]
+    return [b for b in blocks if b.mark in shown]
+
+
+def content(blocks: list[Block], parents: list[int], clustered: np.ndarray, long: np.ndarray) -> list[Block]:
+    """Those of ``blocks`` that are in the articles, or in the innermost section with all long blocks."""
+    in_article = np.array([b.article > 0 for b in blocks])
+    if in_article.any() and clustered[in_article].sum() >= 0.7 * clustered.sum():
+        return [b for b in blocks if b.article]
+    ends = np.flatnonzero(long | in_article)
+    if not len(ends):
+        return blocks
+    first, last = ends[0], ends[-1]
+    first = next((i for i in range(first, -1, -1) if blocks[i].heading), first)
+    while first and blocks[first - 1].heading:
+        first -= 1
+    a, b = blocks[first].section, blocks[last].section
+    while a != b:                                # a section comes after those around it
+        a, b = (parents[a], b) if a > b else (a, parents[b])
+    inside = {a}
+    for section in range(a + 1, len(parents)):
+        if parents[section] in inside:
+            inside.add(section)
+    return [block for block in blocks if block.section in inside]
+
+
 def main_text(html: str | None, width: float = 1.0, threshold: float = 0.5) -> str:
     """The text of the page's main content, one line a block; empty if there is none.
 
@@ -145,26 +228,10 @@ def main_text(html: str | None, width: float = 1.0, threshold: float = 0.5) -> s
     page.end_block()
     if not page.blocks:
         return ""
-    sections = [b[0] for b in page.blocks]
-    length = np.array([len(b[1]) for b in page.blocks], dtype=float)
-    ratio = smoothed(length / np.maximum([b[2] for b in page.blocks], 1), width)
-    weight = dict.fromkeys(range(len(page.parents)), 0.0)
-    for section, size in zip(sections, np.where(ratio >= threshold * ratio.mean(), length, 0)):
-        while True:                              # text counts for all sections around it
-            weight[section] += size
-            if not section:
-                break
-            section = page.parents[section]
-    # The innermost section that still holds nearly all of the content.
-    best = 0
-    for section in range(1, len(page.parents)):  # a section comes after those around it
-        if page.parents[section] == best and weight[section] >= 0.7 * weight[0]:
-            best = section
-    inside = {best}
-    for section in range(best + 1, len(page.parents)):
-        if page.parents[section] in inside:
-            inside.add(section)
-    return "\n".join(text for section, text, _ in page.blocks if section in inside)
+    blocks = unmarked(page.blocks, page.marks, ratios(page.blocks, width, threshold)[0])
+    if not blocks:
+        return ""
+    return "\n".join(b.text for b in content(blocks, page.parents, *ratios(blocks, width, threshold)))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
