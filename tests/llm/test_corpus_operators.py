@@ -99,6 +99,23 @@ def test_contamination_with_changed_words(spark, nothing):
     assert decontaminate.find_contamination(nothing, benchmark).count() == 0
 
 
+def test_contamination_with_every_fourth_word_changed_or_one_added(spark):
+    lengths, rows, expected = (9, 12, 13, 15, 16, 30, 38, 70), [], set()
+    items = {n: words(500 + n, n) for n in lengths}
+    for n, item in items.items():
+        fourth = [w if i % 4 else "other" for i, w in enumerate(item)]
+        added = [item[:at] + ["other"] + item[at:] for at in (n // 2, 6, n - 6)]
+        dropped = [item[:n // 2] + item[n // 2 + 1:]] if n > 14 else []
+        half = item[:n // 2] if n < 40 else []
+        for k, passage in enumerate([half, fourth, *added, *dropped]):
+            rows.append((n * 10 + k, " ".join(words(n, 40) + passage + words(n + 1, 40))))
+            expected |= {(n * 10 + k, n)} if k else set()
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = decontaminate.find_contamination(documents, benchmark)
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == expected
+
+
 @needs_tokenizers
 def test_packing_round_trip(documents, nothing):
     from tokenizers import Tokenizer

@@ -4,7 +4,8 @@ A seed is a mask over neighbouring words: the words at its ones are hashed toget
 zeros may be anything. Two masks are used, so that a passage in which every fourth or every fifth
 word was replaced still has windows that agree. Hashes of all windows of all documents meet those of
 the benchmark in a join; around each hit the two texts are laid side by side and compared word by
-word. All work is done by built-in functions.
+word. Words added or left out shift the rest of a passage, so what agrees is counted over all hits of
+the same document and item. All work is done by built-in functions.
 """
 
 from __future__ import annotations
@@ -17,8 +18,10 @@ from pyspark.sql import functions as F
 from tidemark.llm.common import corpus_table, sized, stored, without_ids
 
 SEEDS = ("1110111", "1111011")
-#: A document holds an item if so many of the item's words stand at their places,
-LEAST_SHARE = 0.8
+#: In the benchmark, also windows without the gap, which agree where a document has one word more.
+CLOSED = ("111111", "111111")
+#: A document holds an item if it has this share of the item's words, rounded down to whole words,
+LEAST_SHARE = 0.7
 #: or if so many of them follow each other with less than a third changed.
 LEAST_RUN = 20
 NOT_IN_WORDS = r"[^\p{L}\p{N}]+"
@@ -30,7 +33,7 @@ def word_hashes(text: Column) -> Column:
     return F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
-def seed_hits(table: DataFrame, key: str) -> DataFrame:
+def seed_hits(table: DataFrame, key: str, masks: tuple[str, ...] = SEEDS) -> DataFrame:
     """``key, at, seed`` for every window of ``table`` (``key, words``); short texts have none."""
 
     def windows(words: Column, number: int, mask: str) -> Column:
@@ -41,7 +44,7 @@ def seed_hits(table: DataFrame, key: str) -> DataFrame:
 
     return reduce(DataFrame.unionByName, [
         table.select(key, F.posexplode(windows(F.col("words"), number, mask)).alias("at", "seed"))
-        for number, mask in enumerate(SEEDS)])
+        for number, mask in enumerate(masks)])
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -52,33 +55,50 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     columns are ignored.
 
     Returns ``doc_id, item_id, start_word, n_words, n_equal``, a row for each pair found;
-    ``start_word`` is negative where a document begins within an item.
+    ``start_word`` is that of the place with most equal words, negative where a document begins
+    within an item.
     """
     items = stored(benchmark.where("item_id is not null").select(
         F.col("item_id").cast("long").alias("item_id"), word_hashes(F.col("text")).alias("item")))
     texts = documents.where("doc_id is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), word_hashes(F.col("text")).alias("words"))
-    seeds = stored(seed_hits(items.withColumnRenamed("item", "words"), "item_id").withColumnRenamed("at", "item_at"))
+    passages = items.where(F.size("item") >= len(SEEDS[0])).withColumnRenamed("item", "words")
+    seeds = stored(seed_hits(passages, "item_id").unionByName(seed_hits(passages, "item_id", CLOSED))
+                   .withColumnRenamed("at", "item_at"))
     places = stored(seed_hits(texts, "doc_id").join(sized(seeds), "seed")
                     .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("start_word")).distinct())
     held = stored(places.select("doc_id").distinct())
     found = (texts.join(sized(held), "doc_id", "left_semi").join(places, "doc_id").join(sized(items), "item_id"))
-    start = F.col("start_word")
-    equal = F.transform("item", lambda word, at: F.coalesce(
-        F.when(start + at >= 0, F.get("words", start + at)) == word, F.lit(False)))
+
+    def same(at: Column, word: Column, shift: int = 0) -> Column:
+        place = F.col("start_word") + shift + at
+        return F.coalesce(F.when(place >= 0, F.get("words", place)) == word, F.lit(False))
+
+    def agrees(at: Column, word: Column) -> Column:
+        """Whether the word and one beside it are here, or both one place on or back."""
+        before, after = F.when(at > 0, F.get("item", at - 1)), F.get("item", at + 1)
+        return reduce(Column.__or__, [same(at, word, shift) & (same(at - 1, before, shift) | same(at + 1, after, shift))
+                                      for shift in (0, -1, 1)])
 
     def longest(state: Column, same: Column) -> Column:
         run = F.greatest(state["run"] + F.when(same, 1).otherwise(-2), F.lit(0))
         return F.struct(run.alias("run"), F.greatest(state["best"], run).alias("best"))
 
-    compared = found.select("doc_id", "item_id", "start_word", F.size("item").alias("n_words"), equal.alias("equal"))
-    return compared.select(
+    compared = found.select(
+        "doc_id", "item_id", "start_word", F.size("item").alias("n_words"),
+        F.transform("item", lambda word, at: same(at, word)).alias("equal"),
+        F.filter(F.transform("item", lambda word, at: F.when(agrees(at, word), at)), F.isnotnull).alias("agreeing"))
+    counted = compared.select(
         "doc_id", "item_id", "start_word", "n_words", F.size(F.filter("equal", lambda e: e)).alias("n_equal"),
         F.aggregate("equal", F.struct(F.lit(0).alias("run"), F.lit(0).alias("best")), longest,
-                    lambda s: s["best"]).alias("run")).where(
-        (F.col("n_equal") >= LEAST_SHARE * F.col("n_words")) | (F.col("run") >= LEAST_RUN)).groupBy(
-        "doc_id", "item_id").agg(F.max_by(F.struct("start_word", "n_words", "n_equal"), F.struct(
-            "n_equal", "start_word")).alias("best")).select("doc_id", "item_id", "best.*")
+                    lambda s: s["best"]).alias("run"), F.explode_outer("agreeing").alias("word"))
+    pairs = counted.groupBy("doc_id", "item_id").agg(
+        F.max(F.struct("n_equal", "start_word", "n_words")).alias("best"), F.max("run").alias("run"),
+        F.size(F.collect_set("word")).alias("n_agreeing"))  # at most the item's words
+    return pairs.select(
+        "doc_id", "item_id", "best.start_word", "best.n_words",
+        F.greatest("best.n_equal", "n_agreeing").alias("n_equal"), "run").where(
+        (F.col("n_equal") >= F.floor(LEAST_SHARE * F.col("n_words"))) | (F.col("run") >= LEAST_RUN)).drop("run")
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
