@@ -215,6 +215,23 @@ def test_personal_data():
     assert [text[s:e] for k, s, e in personal_data.known_spans("4111 1111 1111 1111") for text in ["4111 1111 1111 1111"]] == ["4111 1111 1111 1111"]
 
 
+def test_personal_data_in_another_spelling():
+    # Numbers and addresses invented for the test: those of telephones have a plus, those of orders don't.
+    make = random.Random(4)
+    digits = lambda: "1555" + "".join(make.choices("0123456789", k=7))
+    field = personal_data.fit([text.replace("#", digits()) for text in ["call +# or +# now", "order # or # came"] * 300])
+    number = digits()
+    spelled = f"{number[:4]}/{number[4:7]}/{number[7:]}"
+    for other, found in ((number, [("phone", spelled)]), (digits(), [])):
+        text = f"call +{other} now, that is {spelled} here"
+        spans = personal_data.added_spans(text, personal_data.known_spans(text), field)
+        assert [(kind, text[start:end]) for kind, start, end in spans] == found
+    alike = lambda text: personal_data.edges(personal_data.nodes(text))[1]
+    assert alike("555-0100 is 5550100 and 5550100") == [(0, 1), (1, 2)]
+    assert alike("Ann.Lee@example.com or ann.lee@mail.example.org") == [(0, 1)]
+    assert alike("1-2 is not 12, bob@example.com not ann@example.com") == []
+
+
 def test_addresses_equal_plain_patterns():
     make = random.Random(3)                      # texts made up of the characters that matter
     email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")

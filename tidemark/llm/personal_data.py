@@ -33,6 +33,8 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 TELLING = re.compile(r"[0-9@]")
 NOT_DIGITS = re.compile(r"[^0-9]+")
 WORD = re.compile(r"\S+")
+#: Words with at least so many digits are alike if the digits are equal; fewer can be equal by chance.
+LEAST_ALIKE = 7
 #: The field is trained on at most so many documents that hold digits or an @, by the hash of their ids.
 SAMPLE_DOCUMENTS = 5_000
 #: A label counts from this probability on.
@@ -78,17 +80,22 @@ def known_spans(text: str) -> list[Span]:
 
 
 class Node(NamedTuple):
-    """A word with digits or an ``@``: its place, number among all words, features and key."""
+    """A word with digits or an ``@``: its place, number among all words, features and keys.
+
+    ``key`` is equal for repeated words; ``alike`` is the mailbox of an address or the digits of a long
+    number, and equal for other spellings too.
+    """
 
     start: int
     end: int
     number: int
     features: tuple[str, ...]
     key: str
+    alike: str
 
 
 def nodes(text: str) -> list[Node]:
-    """The words that the field labels. Words with an equal key are joined wherever they are."""
+    """The words that the field labels. Words with either key equal are joined wherever they are."""
     words, found = list(WORD.finditer(text)), []
     for i, word in enumerate(words):
         if TELLING.search(word.group()):
@@ -97,10 +104,13 @@ def nodes(text: str) -> list[Node]:
                 continue
             start = word.start() + word.group().index(body)
             shape = re.sub("[A-Za-z]+", "a", re.sub("[0-9]", "9", body))
+            key, digits = body.lower(), NOT_DIGITS.sub("", body)
+            mailbox = key.partition("@")[0] if "@" in key else ""
+            alike = mailbox + "@" if mailbox else digits if len(digits) >= LEAST_ALIKE else key
             before = words[i - 1].group().lower()[-12:] if i else ""
             found.append(Node(start, start + len(body), i, (
                 "all", "shape " + shape[:24], "digits %d" % min(20, shape.count("9")), "dots %d" % min(5, body.count(".")),
-                "at" if "@" in body else "no at", "before " + re.sub("[0-9]", "9", before)), body.lower()))
+                "at" if "@" in body else "no at", "before " + re.sub("[0-9]", "9", before)), key, alike))
     return found
 
 
@@ -113,14 +123,14 @@ def labels(text: str, words: list[Node], spans: list[Span]) -> list[int]:
 
 
 def edges(words: list[Node]) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
-    """Pairs of neighbours, and pairs of successive words with an equal key."""
+    """Pairs of neighbours, and pairs of successive words with either key equal."""
     chain = [(i, i + 1) for i in range(len(words) - 1) if words[i + 1].number == words[i].number + 1]
-    last: dict[str, int] = {}
+    last: dict[tuple[str, str], int] = {}
     skip = []
     for i, word in enumerate(words):
-        if word.key in last:
-            skip.append((last[word.key], i))
-        last[word.key] = i
+        keys = ("same", word.key), ("alike", word.alike)
+        skip += [(at, i) for at in sorted({last[k] for k in keys if k in last})]
+        last.update(dict.fromkeys(keys, i))
     return chain, skip
 
 
@@ -155,7 +165,10 @@ class Field(NamedTuple):
 
 
 def fit(texts: list[str]) -> Field:
-    """Train the factors on words that the patterns labelled."""
+    """Train the factors on words that the patterns labelled.
+
+    Other spellings share the potentials of repeated words but don't train them: the patterns miss them.
+    """
     size = len(KINDS) + 1
     documents = [(w, labels(t, w, known_spans(t))) for t in texts if (w := nodes(t))]
     number: dict[str, int] = {}
@@ -177,7 +190,8 @@ def fit(texts: list[str]) -> Field:
             truth.append(label)
         for name, found in zip(pairs, edges(words)):
             for a, b in found:
-                pairs[name][given[a], given[b]] += 1
+                if name == "chain" or words[a].key == words[b].key:
+                    pairs[name][given[a], given[b]] += 1
     theta = np.zeros((len(number), size))
     if truth:
         row, column, target = np.array(row), np.array(column), np.eye(size)[truth]
