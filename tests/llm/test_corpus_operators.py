@@ -269,3 +269,13 @@ def test_secrets(spark, nothing):
     assert [(s["start"], s["end"]) for s in got[2]["access"] + got[2]["hex"]] == [(0, 20), (21, 45)]
     assert not got[3]["assign"] and not got[None]["hex"]
     assert secret_scan.find_secrets(nothing).count() == 0
+
+
+def test_random_strings_without_known_forms(spark):
+    # Random strings invented for the test.
+    secrets = ["q7Zt0XvB9kLw3RmPx2Nd", "xK4-9vQz_Tj7WbYc2HgR8", "9f3kq0zx7w2vj5bt8m1c", "ZQ7XK2WV9JT4HB6R"]
+    plain = ["customerAddressValidator", "MAX_RETRY_ATTEMPTS_ALLOWED", "monthly-report-2024-03-17", "usr/local/share/examples",
+             "internationalization", "Geschwindigkeitsbegrenzung"]
+    table = spark.createDataFrame([(i, f"see {v} here") for i, v in enumerate(secrets + plain)], "doc_id long, text string")
+    got = {r["doc_id"]: [s["value"] for s in r["random"]] for r in secret_scan.find_secrets(table).collect()}
+    assert got == {i: [v] if v in secrets else [] for i, v in enumerate(secrets + plain)}

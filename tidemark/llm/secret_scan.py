@@ -1,7 +1,8 @@
 """Secrets in texts: known forms of credentials, and random strings told by character statistics.
 
 Two Markov models of character pairs are trained from labelled samples, one of random strings and one
-of ordinary words. A long string whose characters follow each other as in the first rather than in
+of ordinary words. Generated samples are always among them, so that texts without any known form of a
+credential are judged as well. A long string whose characters follow each other as in the first rather than in
 the second (by the ratio of their likelihoods) is reported as well, whatever it is called. All work
 is done by built-in functions.
 """
@@ -9,6 +10,9 @@ is done by built-in functions.
 from __future__ import annotations
 
 import math
+import random
+import string
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,8 +40,31 @@ STRING, LEAST_STRING = r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+
 FIRST, SPAN = 43, 80
 #: A string is reported if its log-likelihood ratio is at least this for each pair of characters.
 LEAST_RATIO = 0.5
-#: Pairs of labelled samples that a model needs to judge at all.
-LEAST_PAIRS = 200
+#: Characters of generated random strings, and words of generated identifiers.
+ALPHABETS = (string.ascii_letters + string.digits, string.ascii_letters + string.digits + "+/_-",
+             string.ascii_uppercase + string.digits, string.ascii_lowercase + string.digits)
+NAMES = (
+    "access account action active address after amount application archive array article async available "
+    "average backup balance base before binary block branch buffer build button cache callback category "
+    "change channel character check client close cluster collection column command comment common component "
+    "config connection container content context control count country create current customer data database "
+    "date default delete department description detail device directory display document domain download "
+    "driver element email employee enable encoding endpoint engine entity error event example exception "
+    "execute export extension factory feature field file filter folder format function gateway general "
+    "generate global group handler header height history host identifier image import index information "
+    "initial input instance integer interface internal invalid item job journal key label language last "
+    "latest layout length level library limit link list local location logger maximum member memory message "
+    "method minimum model module monitor month name network next node notification number object offset "
+    "operation option order output package page parameter parent parse partition path pattern payment "
+    "percent permission picture platform plugin point policy position previous price private process product "
+    "profile project property protocol provider public quality quantity query queue random range read record "
+    "reference region register release remote render report repository request resource response result "
+    "return review role root route runtime schedule schema scope screen script search section security "
+    "select sequence server service session setting share signal simple single size source standard start "
+    "state static status storage stream string structure style subject summary support switch system table "
+    "target task template test text thread time timeout title total track transaction transfer type unique "
+    "update upload user usual utility valid value variable vector version view warehouse warning week width "
+    "window worker workflow write year zone").split()
 
 
 def spans(text: Column, pattern: str, group: int = 0) -> Column:
@@ -91,17 +118,33 @@ def pairs(value: Column) -> Column:
         F.array().cast("array<int>"))
 
 
-def train(samples: DataFrame) -> list[float] | None:
-    """Log-likelihood ratios for all pairs of characters, from ``value, is_secret``.
+def generated_strings(n: int = 2_000) -> Iterator[tuple[str, bool]]:
+    """Labelled samples, the same each time: ``n`` random strings and ``n`` identifiers."""
+    make = random.Random(1)
+    for i in range(n):
+        yield "".join(make.choices(ALPHABETS[i % len(ALPHABETS)], k=32)), True
+        names = make.choices(NAMES, k=4)
+        if i % 5 == 0:                           # camel case
+            yield names[0] + "".join(map(str.capitalize, names[1:])), False
+        elif i % 5 == 1:                         # constants
+            yield "_".join(names).upper(), False
+        else:
+            day = f"{make.randint(1990, 2039)}-{make.randint(1, 12):02}-{make.randint(1, 28):02}"
+            yield "_-/"[i % 5 - 2].join([*names, day]), False
 
-    Counts are smoothed by half an occurrence. Null if either kind has too few samples.
+
+def train(samples: DataFrame) -> list[float]:
+    """Log-likelihood ratios for all pairs of characters, from ``value, is_secret`` and generated samples.
+
+    Counts are smoothed by half an occurrence.
     """
     counted = samples.where("value is not null").select("is_secret", F.explode(pairs(F.col("value"))).alias("pair"))
     counts = {True: [0.5] * SPAN ** 2, False: [0.5] * SPAN ** 2}
+    for value, is_secret in generated_strings():
+        for a, b in zip(value, value[1:]):
+            counts[is_secret][(ord(a) - FIRST) * SPAN + ord(b) - FIRST] += 1
     for row in counted.groupBy("is_secret", "pair").count().collect():  # SPAN squared rows a kind at most
         counts[row["is_secret"]][row["pair"]] += row["count"]
-    if min(map(sum, counts.values())) < LEAST_PAIRS + SPAN ** 2 / 2:
-        return None
 
     def conditional(pair_counts: list[float]) -> list[float]:
         rows = [sum(pair_counts[a * SPAN:(a + 1) * SPAN]) for a in range(SPAN)]
@@ -137,8 +180,6 @@ def find_secrets(documents: DataFrame, ratios: list[float] | None = None) -> Dat
     found = stored(candidates(documents))
     if ratios is None:
         ratios = train(labelled_strings(found, documents))
-    if ratios is None:
-        return found.withColumn("random", F.filter("random", lambda s: F.lit(False)))
     table = F.lit(ratios)
     ratio = lambda value: F.aggregate(pairs(value), F.lit(0.0), lambda total, pair: total + F.get(table, pair)) / (
         F.length(value) - 1)
