@@ -49,5 +49,5 @@ def without_ids(documents: DataFrame, dropped: DataFrame) -> DataFrame:
 
     Rows with a null id stay.
     """
-    return documents.join(sized(dropped.select("doc_id")), "doc_id", "left_anti").select(
-        *[documents[c] for c in documents.columns])
+    dropped = sized(dropped.select(F.col("doc_id").alias("dropped")))
+    return documents.join(dropped, documents["doc_id"] == dropped["dropped"], "left_anti")

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import corpus_table, sized, stored, without_ids
+from tidemark.llm.common import BROADCAST_ROWS, corpus_table, sized, stored, without_ids
 
 SEEDS = ("1110111", "1111011")
 #: In the benchmark, also windows without the gap, which agree where a document has one word more.
@@ -24,17 +24,28 @@ CLOSED = ("111111", "111111")
 LEAST_SHARE = 0.7
 #: or if so many of them follow each other with less than a third changed.
 LEAST_RUN = 20
+#: Shorter items are ordinary phrases; those below the length of a seed must be there word for word.
+LEAST_WORDS = 4
+#: Windows are first compared with the bare hashes of the benchmark, if it has at most so many.
+SEED_ROWS = 5_000_000
 NOT_IN_WORDS = r"[^\p{L}\p{N}]+"
+#: Scripts that put no space between words; each of their characters counts as a word.
+UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
 
 
 def word_hashes(text: Column) -> Column:
     """Hashes of the words of ``text``, in lower case and without punctuation."""
-    words = F.split(F.lower(F.coalesce(text, F.lit(""))), NOT_IN_WORDS)
+    text = F.lower(F.coalesce(text, F.lit("")))
+    text = F.when(text.rlike(UNSPACED), F.regexp_replace(text, UNSPACED, " $1 ")).otherwise(text)
+    words = F.split(text, NOT_IN_WORDS)
     return F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
-def seed_hits(table: DataFrame, key: str, masks: tuple[str, ...] = SEEDS) -> DataFrame:
-    """``key, at, seed`` for every window of ``table`` (``key, words``); short texts have none."""
+def seed_hits(table: DataFrame, key: str, masks: tuple[str, ...] = SEEDS, first: int = 0) -> DataFrame:
+    """``key, at, seed`` for every window of ``table`` (``key, words``); short texts have none.
+
+    Masks are numbered from ``first``; only windows of equally numbered masks have equal seeds.
+    """
 
     def windows(words: Column, number: int, mask: str) -> Column:
         chosen = [i for i, one in enumerate(mask) if one == "1"]
@@ -44,15 +55,15 @@ def seed_hits(table: DataFrame, key: str, masks: tuple[str, ...] = SEEDS) -> Dat
 
     return reduce(DataFrame.unionByName, [
         table.select(key, F.posexplode(windows(F.col("words"), number, mask)).alias("at", "seed"))
-        for number, mask in enumerate(masks)])
+        for number, mask in enumerate(masks, first)])
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Which ``documents`` (``doc_id, text``) hold which items of ``benchmark`` (``item_id, text``).
 
-    Rows with a null id, and items of fewer than seven words, which can't be told from ordinary
-    phrases, are never reported. Null and empty texts hold nothing. Repeated rows count once. Other
-    columns are ignored.
+    Rows with a null id, and items of fewer than LEAST_WORDS words, which can't be told from ordinary
+    phrases, are never reported; those of up to six words are where all of them follow each other.
+    Null and empty texts hold nothing. Repeated rows count once. Other columns are ignored.
 
     Returns ``doc_id, item_id, start_word, n_words, n_equal``, a row for each pair found;
     ``start_word`` is that of the place with most equal words, negative where a document begins
@@ -62,10 +73,19 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.col("item_id").cast("long").alias("item_id"), word_hashes(F.col("text")).alias("item")))
     texts = documents.where("doc_id is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), word_hashes(F.col("text")).alias("words"))
-    passages = items.where(F.size("item") >= len(SEEDS[0])).withColumnRenamed("item", "words")
-    seeds = stored(seed_hits(passages, "item_id").unionByName(seed_hits(passages, "item_id", CLOSED))
-                   .withColumnRenamed("at", "item_at"))
-    places = stored(seed_hits(texts, "doc_id").join(sized(seeds), "seed")
+    n_words = F.size("item")
+    short = n_words.between(LEAST_WORDS, len(SEEDS[0]) - 1)
+    lengths = items.where(short).select(n_words.alias("n")).distinct().collect()      # three at most
+    whole = tuple("1" * r["n"] for r in sorted(lengths))
+    passages = items.where(n_words >= len(SEEDS[0])).withColumnRenamed("item", "words")
+    seeds = seed_hits(passages, "item_id").unionByName(seed_hits(passages, "item_id", CLOSED))
+    if whole:
+        seeds = seeds.unionByName(seed_hits(items.where(short).withColumnRenamed("item", "words"), "item_id", whole, len(SEEDS)))
+    seeds = stored(seeds.withColumnRenamed("at", "item_at"))
+    windows = seed_hits(texts, "doc_id", SEEDS + whole)
+    if seeds.count() > BROADCAST_ROWS:           # most windows go before the others are shuffled
+        windows = windows.join(sized(stored(seeds.select("seed").distinct()), SEED_ROWS), "seed", "left_semi")
+    places = stored(windows.join(sized(seeds), "seed")
                     .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("start_word")).distinct())
     held = stored(places.select("doc_id").distinct())
     found = (texts.join(sized(held), "doc_id", "left_semi").join(places, "doc_id").join(sized(items), "item_id"))
@@ -97,8 +117,10 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.size(F.collect_set("word")).alias("n_agreeing"))  # at most the item's words
     return pairs.select(
         "doc_id", "item_id", "best.start_word", "best.n_words",
-        F.greatest("best.n_equal", "n_agreeing").alias("n_equal"), "run").where(
-        (F.col("n_equal") >= F.floor(LEAST_SHARE * F.col("n_words"))) | (F.col("run") >= LEAST_RUN)).drop("run")
+        F.when(F.col("best.n_words") < len(SEEDS[0]), F.col("best.n_equal")).otherwise(
+            F.greatest("best.n_equal", "n_agreeing")).alias("n_equal"), "run").where(
+        (F.col("n_equal") >= F.when(F.col("n_words") < len(SEEDS[0]), F.col("n_words")).otherwise(
+            F.floor(LEAST_SHARE * F.col("n_words")))) | (F.col("run") >= LEAST_RUN)).drop("run")
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import ascii_lower, corpus_table, sized, stored, without_ids
+from tidemark.llm.common import ascii_lower, corpus_table, sized, stored
 
 
 def exact_duplicates(documents: DataFrame, keep: str = "smallest") -> DataFrame:
@@ -46,16 +46,23 @@ def exact_duplicates(documents: DataFrame, keep: str = "smallest") -> DataFrame:
 def drop_exact_duplicates(documents: DataFrame, keep: str = "smallest") -> DataFrame:
     """``documents`` with one row left of each text, all columns kept.
 
-    Rows with a null id stay. Where whole rows are repeated, one of them stays.
+    Rows with a null id stay. Where rows repeat both id and text, one of them stays; where an id has
+    several texts, each is judged on its own.
     """
-    verdicts = stored(exact_duplicates(documents, keep))
-    left = without_ids(documents, stored(verdicts.where("not kept and doc_id is not null").select("doc_id")))
-    twice = stored(verdicts.where("kept and group_size > 1 and doc_id is not null")
-                   .groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    verdicts = stored(exact_duplicates(documents, keep).where("doc_id is not null"))
+    sha = F.unhex(F.sha2(ascii_lower(documents["text"]), 256))
+
+    def rows_of(some: DataFrame, how: str) -> DataFrame:
+        some = sized(stored(some.select(F.col("doc_id").alias("one"), F.unhex("text_sha256").alias("sha"))))
+        return documents.join(some, (documents["doc_id"] == some["one"]) & (sha == some["sha"]), how)
+
+    twice = verdicts.where("kept and group_size > 1").groupBy("doc_id", "text_sha256").count().where("count > 1")
     if twice.isEmpty():
-        return left
-    once = left.join(sized(twice), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return without_ids(left, twice).unionByName(once)
+        return rows_of(verdicts.where("not kept"), "left_anti")
+    left = rows_of(verdicts.where("not kept").select("doc_id", "text_sha256").unionByName(twice.drop("count")), "left_anti")
+    lowered = next(name for i in range(len(documents.columns) + 1) if (name := f"text_{i}") not in documents.columns)
+    once = rows_of(twice, "left_semi").withColumn(lowered, ascii_lower(F.col("text"))).dropDuplicates(["doc_id", lowered])
+    return left.unionByName(once.drop(lowered))
 
 
 def exact_duplicate_report(spark: SparkSession, root: str) -> DataFrame:

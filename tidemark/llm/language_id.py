@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from tidemark.llm.common import corpus_table
 from tidemark.llm.toxicity import held_out
 
-#: The network is trained on at most so many excerpts of each language, of so many characters.
-SAMPLE_TEXTS, EXCERPT = 2_000, 600
+#: The network is trained on at most so many excerpts of each language, of so many characters. They are
+#: drawn from so many parts of a language, each of which gives an equal number.
+SAMPLE_TEXTS, EXCERPT, PARTS = 2_000, 600, 16
 #: Widths of the filters in bytes, and filters of each width.
 WIDTHS, FILTERS = (2, 3, 4), 16
 #: Bytes of a window. The last one of a text is filled up with zeros.
@@ -138,8 +139,9 @@ def train(documents: DataFrame, size: int = SAMPLE_TEXTS) -> ByteNetwork | None:
     order = F.xxhash64("text")
     begin = F.pmod(order, F.greatest(F.length("text") - EXCERPT, F.lit(0)) + 1).cast("int") + 1
     excerpt = labelled.select("lang", order.alias("order"), F.substring("text", begin, F.lit(EXCERPT)).alias("text"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("order"))
-    sample = excerpt.withColumn("rank", rank).where(F.col("rank") <= size).orderBy("lang", "rank").toPandas()
+    part = F.pmod("order", F.lit(PARTS))
+    rank = F.row_number().over(Window.partitionBy("lang", part).orderBy("order"))
+    sample = excerpt.withColumn("rank", rank).where(F.col("rank") <= size // PARTS).orderBy("lang", "order").toPandas()
     return fit(sample["text"].tolist(), sample["lang"].tolist())
 
 

@@ -67,17 +67,24 @@ NAMES = (
     "window worker workflow write year zone").split()
 
 
+#: Matches whose places are added up together.
+RUN = 64
+
+
+def no_spans() -> Column:
+    return F.array().cast("array<struct<start:long,end:long,value:string>>")
+
+
 def spans(text: Column, pattern: str, group: int = 0) -> Column:
     """Leftmost matches that don't overlap: array of ``start, end`` (code points) and ``value``.
 
     The gaps between matches come from splitting the text by the same pattern; positions are sums
-    over gaps and matches.
+    over gaps and matches, first within runs of matches, then over the runs before.
     """
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     value = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else whole
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), whole.alias("match"), value.alias("value"))
-    empty = F.array().cast("array<struct<start:long,end:long,value:string>>")
-    start = F.struct(F.lit(0).cast("long").alias("at"), empty.alias("found"))
+    start = F.struct(F.lit(0).cast("long").alias("at"), no_spans().alias("found"))
 
     def add(state: Column, part: Column) -> Column:
         begin = state["at"] + F.length(part["gap"])
@@ -86,36 +93,39 @@ def spans(text: Column, pattern: str, group: int = 0) -> Column:
             end.alias("at"), F.concat(state["found"], F.array(F.struct(
                 begin.alias("start"), end.alias("end"), part["value"].alias("value")))).alias("found")))
 
-    return F.aggregate(parts, start, add, lambda state: state["found"])
+    def follow(state: Column, run: Column) -> Column:
+        return F.struct((state["at"] + run["at"]).alias("at"), F.concat(state["found"], F.array(F.struct(
+            state["at"].alias("before"), run["found"].alias("found")))).alias("found"))
+
+    runs = F.transform(F.sequence(F.lit(0), F.floor((F.size(whole) - 1) / RUN).cast("int")), lambda run: run * RUN + 1)
+    runs = F.transform(runs, lambda first: F.aggregate(F.slice(parts, first, RUN), start, add))
+    none = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(
+        "array<struct<before:long,found:array<struct<start:long,end:long,value:string>>>>").alias("found"))
+    many = F.flatten(F.transform(F.aggregate(runs, none, follow, lambda state: state["found"]), lambda run: F.transform(
+        run["found"], lambda s: F.struct((s["start"] + run["before"]).alias("start"), (s["end"] + run["before"]).alias("end"),
+                                         s["value"].alias("value")))))
+    return F.when(F.size(whole) > RUN, many).otherwise(F.aggregate(parts, start, add, lambda state: state["found"]))
 
 
 def candidates(documents: DataFrame) -> DataFrame:
     """Per row ``doc_id`` and for each form, and for long strings, the array of its spans."""
-    none = F.array().cast("array<struct<start:long,end:long,value:string>>")
     text = F.coalesce(F.col("text"), F.lit(""))
     found = {kind: (pattern, group, least) for kind, (pattern, group, least) in FORMS.items()}
     found["random"] = (STRING, 0, LEAST_STRING)
 
     def matches(kind: str, pattern: str, group: int, least: int) -> Column:
         long_enough = F.filter(spans(text, pattern, group), lambda s: F.length(s["value"]) >= least)
-        return F.when(text.rlike(SIGNS[kind]), long_enough).otherwise(none).alias(kind)
+        return F.when(text.rlike(SIGNS[kind]), long_enough).otherwise(no_spans()).alias(kind)
 
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"),
                             *[matches(kind, *form) for kind, form in found.items()])
 
 
-def pair_code(value: Column, at: Column) -> Column:
-    """A number for the characters at ``at`` (from 1) and after it."""
-    code = lambda place: F.greatest(F.least(F.ascii(F.substring(value, place, F.lit(1))) - FIRST,
-                                            F.lit(SPAN - 1)), F.lit(0))
-    return code(at) * SPAN + code(at + 1)
-
-
 def pairs(value: Column) -> Column:
-    """Codes of all neighbouring characters of ``value``."""
-    return F.when(F.length(value) > 1, F.transform(
-        F.sequence(F.lit(1), F.length(value) - 1), lambda at: pair_code(value, at))).otherwise(
-        F.array().cast("array<int>"))
+    """Codes of all neighbouring characters of ``value``, a number for each two."""
+    codes = F.transform(F.split(value, ""), lambda c: F.greatest(F.least(F.ascii(c) - FIRST, F.lit(SPAN - 1)), F.lit(0)))
+    n = F.greatest(F.length(value) - 1, F.lit(0))
+    return F.zip_with(F.slice(codes, 1, n), F.slice(codes, 2, n), lambda a, b: a * SPAN + b)
 
 
 def generated_strings(n: int = 2_000) -> Iterator[tuple[str, bool]]:

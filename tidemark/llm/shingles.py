@@ -7,8 +7,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-#: Texts are hashed together up to about this many bytes.
-CHUNK_BYTES = 1 << 20
+#: Texts are hashed together up to about this many bytes, and longer ones in pieces of so many.
+CHUNK_BYTES = 1 << 17
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 BASE = 0x9E3779B97F4A7C15
@@ -23,42 +23,44 @@ def mix(values: np.ndarray, factor: int = 0xFF51AFD7ED558CCD) -> np.ndarray:
     return (values ^ (values >> np.uint64(29))) * np.uint64(0xC4CEB9FE1A85EC53) ^ (values >> np.uint64(32))
 
 
-class Powers:
-    """Powers of the base and of its inverse, as many as were needed so far."""
+def powers(base: int) -> np.ndarray:
+    factors = np.full(CHUNK_BYTES + 1, base, dtype=np.uint64)
+    factors[0] = 1
+    return np.multiply.accumulate(factors)
 
-    def __init__(self) -> None:
-        self.up = self.down = np.ones(1, dtype=np.uint64)
 
-    def take(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if n > len(self.up):
-            self.up, self.down = self.powers(BASE, n), self.powers(pow(BASE, -1, 2 ** 64), n)
-        return self.up[:n], self.down[:n]
-
-    @staticmethod
-    def powers(base: int, n: int) -> np.ndarray:
-        factors = np.full(n, base, dtype=np.uint64)
-        factors[0] = 1
-        return np.multiply.accumulate(factors)
-
-
-POWERS = Powers()
+#: Powers of the base and of its inverse, for all places in a piece.
+UP, DOWN = powers(BASE), powers(pow(BASE, -1, 2 ** 64))
 
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash and text number of each word of the texts that ``offsets`` cut from ``data``.
 
-    Words are what lies between ASCII white space, with A-Z in lower case.
+    Words are what lies between ASCII white space, with A-Z in lower case. A hash is a sum over the
+    word's letters, so one that lies in several pieces is added up from them.
     """
-    data = LOWER[data]
-    word = (data != 32) & ((data < 9) | (data > 13))
-    edge = np.zeros(len(data) + 1, dtype=bool)
-    edge[offsets] = True
-    starts = np.flatnonzero(word & (edge[:-1] | ~np.concatenate([[False], word[:-1]])))
-    ends = np.flatnonzero(word & (edge[1:] | ~np.concatenate([word[1:], [False]]))) + 1
-    up, down = POWERS.take(len(data) + 1)
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(LETTERS[data] * up[:-1], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts]), np.searchsorted(offsets, starts, side="right") - 1
+    sums, begins = [], []
+    open_length = 0                              # letters so far of a word that reaches the piece's end
+    for at in range(0, len(data), CHUNK_BYTES):
+        piece = LOWER[data[at:at + CHUNK_BYTES]]
+        word = (piece != 32) & ((piece < 9) | (piece > 13))
+        edge = np.zeros(len(piece) + 1, dtype=bool)
+        edge[offsets[np.searchsorted(offsets, at):np.searchsorted(offsets, at + len(piece), side="right")] - at] = True
+        starts = np.flatnonzero(word & (edge[:-1] | ~np.concatenate([[False], word[:-1]])))
+        ends = np.flatnonzero(word & (edge[1:] | ~np.concatenate([word[1:], [False]]))) + 1
+        total = np.zeros(len(piece) + 1, dtype=np.uint64)
+        np.cumsum(LETTERS[piece] * UP[:len(piece)], out=total[1:])
+        found = (total[ends] - total[starts]) * DOWN[starts]
+        goes_on = bool(open_length) and bool(word[0]) and not edge[0]
+        if goes_on:
+            sums[-1][-1:] += found[:1] * np.uint64(pow(BASE, open_length, 2 ** 64))
+        open_length = (open_length if goes_on and len(starts) == 1 else 0) + int(ends[-1] - starts[-1]) if word[-1] else 0
+        if len(starts) > goes_on:
+            sums.append(found[goes_on:])
+            begins.append(starts[goes_on:] + at)
+    if not sums:
+        return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
+    return mix(np.concatenate(sums)), np.searchsorted(offsets, np.concatenate(begins), side="right") - 1
 
 
 def shingle_hashes(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -70,7 +70,7 @@ def word_encoder(tokenizer_file: str) -> Callable[[str], bytes]:
         """Encodings of the words met first, which include the frequent ones."""
 
         def __missing__(self, word: str) -> bytes:
-            if word[-1] in ",." and word[:-1].isalpha():
+            if word[-1] in ",." and word[:-1].lower().isalpha():   # İ grows by a mark in lower case
                 return self[word[:-1]] + self[word[-1]]
             ids = encode_all(word)
             if len(self) < REMEMBERED_WORDS and len(word) < 100:
