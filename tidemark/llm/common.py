@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidemark.session import materialize
 from tidemark.sources.tables import table_path
 
 #: A side of a join is broadcast only when it was counted and has at most this many rows.
 BROADCAST_ROWS = 300_000
+#: Bytes that a Python worker gets at once.
+BATCH_BYTES = 4 << 20
 
 
 def corpus_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -37,6 +41,15 @@ def sized(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.count() <= limit else df
 
 
+def map_batches(df: DataFrame, function: Callable, schema: str | StructType) -> DataFrame:
+    """``df.mapInArrow`` with batches of about BATCH_BYTES at most, however long the texts are.
+
+    The setting stays in the session, since batches are made when the result is asked for.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    return df.mapInArrow(function, schema)
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z only; null counts as empty."""
     text = F.coalesce(text, F.lit(""))

@@ -31,12 +31,14 @@ SEED_ROWS = 5_000_000
 NOT_IN_WORDS = r"[^\p{L}\p{N}]+"
 #: Scripts that put no space between words; each of their characters counts as a word.
 UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+#: A range that holds them all and is tested far faster.
+FAR = r"[\u0E00-\x{3FFFF}]"
 
 
 def word_hashes(text: Column) -> Column:
     """Hashes of the words of ``text``, in lower case and without punctuation."""
     text = F.lower(F.coalesce(text, F.lit("")))
-    text = F.when(text.rlike(UNSPACED), F.regexp_replace(text, UNSPACED, " $1 ")).otherwise(text)
+    text = F.when(text.rlike(FAR), F.regexp_replace(text, UNSPACED, " $1 ")).otherwise(text)
     words = F.split(text, NOT_IN_WORDS)
     return F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w))
 

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import corpus_table, sized, stored, stored_links, without_ids
+from tidemark.llm.common import corpus_table, map_batches, sized, stored, stored_links, without_ids
 from tidemark.llm.components import connected_components
 from tidemark.llm.shingles import mix, shingled
 
@@ -57,8 +57,8 @@ def shingle_levels(documents: DataFrame, width: int) -> np.ndarray:
             names=["block", "salt", "counts"])
 
     form = "block int, salt int, counts binary"
-    parts = documents.select("text").mapInArrow(count, form)
-    sums = parts.repartition("block", "salt").mapInArrow(add, form).repartition("block").mapInArrow(add, form)
+    parts = documents.select("text").transform(map_batches, count, form)
+    sums = parts.repartition("block", "salt").transform(map_batches, add, form).repartition("block").transform(map_batches, add, form)
     levels = np.zeros(BLOCKS * BLOCK, dtype=np.uint8)
     for row in sums.collect():                   # BLOCKS rows of fixed size
         counts = np.frombuffer(row["counts"], dtype="<u4")
@@ -98,8 +98,7 @@ def prefixes(documents: DataFrame, width: int, percent: int, levels: np.ndarray)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n, pa.int64()), *hashes, as_lists(prefix)],
                                              names=["doc_id", "n", "set_1", "set_2", "prefix_key", "prefix"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        cut, "doc_id long, n long, set_1 long, set_2 long, prefix_key long, prefix array<long>")
+    return documents.select(F.col("doc_id").cast("long"), "text").transform(map_batches, cut, "doc_id long, n long, set_1 long, set_2 long, prefix_key long, prefix array<long>")
 
 
 BASE_OF_SECOND = 0x2545F4914F6CDD1D
@@ -122,7 +121,7 @@ def shared_only(postings: DataFrame) -> DataFrame:
             yield batch.filter(pa.array(kept))
             held = batch.slice(batch.num_rows - 1), bool(kept[-1])
 
-    return postings.repartition("shingle").sortWithinPartitions("shingle").mapInArrow(keep, postings.schema)
+    return postings.repartition("shingle").sortWithinPartitions("shingle").transform(map_batches, keep, postings.schema)
 
 
 def may_link(a: str, b: str, percent: int) -> Column:
@@ -151,7 +150,7 @@ def similar(pairs: DataFrame, documents: DataFrame, width: int, percent: int) ->
                    .join(sized(ids), "doc_id", "left_semi"))
     side = lambda key, text: texts.select(F.col("doc_id").alias(key), F.col("text").alias(text))
     return stored(pairs.join(side("a", "one"), "a").join(side("b", "two"), "b").select("a", "b", "one", "two")
-                  .mapInArrow(compare, "a long, b long"))
+                  .transform(map_batches, compare, "a long, b long"))
 
 
 def join_similar(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import corpus_table
+from tidemark.llm.common import corpus_table, map_batches
 from tidemark.llm.toxicity import held_out
 
 #: The network is trained on at most so many excerpts of each language, of so many characters. They are
@@ -170,8 +170,7 @@ def identify_languages(documents: DataFrame, network: ByteNetwork | None) -> Dat
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(languages, pa.string()), pa.array(scores)],
                                              names=["doc_id", "lang_pred", "score"])
 
-    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        judge, "doc_id long, lang_pred string, score double")
+    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).transform(map_batches, judge, "doc_id long, lang_pred string, score double")
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import corpus_table, stored
+from tidemark.llm.common import corpus_table, map_batches, stored
 from tidemark.llm.tokens import word_encoder
 
 PIECES = "doc_id long, piece int, start long, length int, ids_crc32 long"
@@ -43,7 +43,7 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_i
                                                           pa.int32(), pa.int64()))],
                 names=["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
+    return documents.select(F.col("doc_id").cast("long"), "text").transform(map_batches, cut, PIECES)
 
 
 def match_classes(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import corpus_table, stored
+from tidemark.llm.common import corpus_table, map_batches, stored
 
 #: What separates terms: all of ASCII but its letters.
 SEPARATORS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
@@ -135,7 +135,7 @@ def source_divergence(documents: DataFrame, least_documents: int = LEAST_DOCUMEN
     from its language best, the first ``TOP_TERMS``.
     """
     texts = documents.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    parts = texts.mapInArrow(partial_counts, "lang string, source string, term string, n long, documents long")
+    parts = texts.transform(map_batches, partial_counts, "lang string, source string, term string, n long, documents long")
     merged = stored(parts.groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents")))
     kept = stored(merged.join(
         merged.groupBy("lang", "term").agg(F.sum("documents").alias("held")).where((F.col("held") >= least_documents) & (F.col("term") != "")),

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import corpus_table, sized, stored
+from tidemark.llm.common import corpus_table, map_batches, sized, stored
 
 #: The classifier is fitted to at most so many labelled documents, taken by the hash of their ids.
 SAMPLE_DOCUMENTS = 10_000
@@ -142,8 +142,7 @@ def score_documents(documents: DataFrame, model: SentenceModel) -> DataFrame:
                  pa.array([f[1] for f in found], pa.string()), pa.array([f[2] for f in found], pa.float64())],
                 names=["doc_id", "score", "predicted", "sentence", "sentence_score"])
 
-    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        scores, "doc_id long, score double, predicted int, sentence string, sentence_score double")
+    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).transform(map_batches, scores, "doc_id long, score double, predicted int, sentence string, sentence_score double")
 
 
 def drop_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -155,7 +154,7 @@ def drop_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
             yield batch.filter(pa.array([model.score(t.as_py())[0] < THRESHOLD for t in batch.column(at)],
                                         pa.bool_()))
 
-    return documents.mapInArrow(clean, documents.schema)
+    return documents.transform(map_batches, clean, documents.schema)
 
 
 def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
