@@ -17,7 +17,7 @@ SQL_MODULES = ["tidemark.plans.orders_sql", "tidemark.plans.catalogue_sql",
 PLAN_MODULES = ["tidemark.plans.orders", "tidemark.plans.order_docs", "tidemark.plans.catalogue",
                 "tidemark.plans.requests", "tidemark.plans.server_logs", "tidemark.plans.access",
                 "tidemark.plans.shop_sales", "tidemark.plans.workforce", "tidemark.plans.hr_api",
-                "tidemark.streaming.orders"]
+                "tidemark.plans.order_loads", "tidemark.plans.catalogue_ranges", "tidemark.streaming.orders"]
 
 
 def _job(name):

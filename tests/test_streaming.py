@@ -66,12 +66,11 @@ def test_stream_equals_batch_after_restart(spark, scratch_dir):
 
 def test_a_retried_batch_replaces_its_own_output(spark, scratch_dir):
     log_rows = read_table(spark, tables("sf0.001"), "order_log")
-    state = stream.first_rows_state(log_rows)
     layout = stream.StreamLayout(os.path.join(scratch_dir, "work"))
     handle = stream.make_batch_handler(layout)
-    handle(state, 0)
-    handle(state, 0)
-    handle(state.limit(0), 1)
+    handle(log_rows, 0)
+    handle(log_rows, 0)
+    handle(log_rows.limit(0), 1)
     assert stream.emitted_orders(spark, layout.work_dir).count() == orders.clean_orders(log_rows).count()
     assert stream.current_summary(spark, layout.work_dir).agg(F.sum("row_count")).first()[0] == (
         orders.clean_orders(log_rows).count())

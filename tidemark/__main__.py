@@ -17,7 +17,8 @@ QUERY_MODULES = [
     "tidemark.plans.orders", "tidemark.plans.catalogue", "tidemark.plans.order_docs",
     "tidemark.plans.requests", "tidemark.plans.server_logs", "tidemark.plans.access",
     "tidemark.plans.shop_sales", "tidemark.plans.workforce", "tidemark.plans.hr_api",
-    "tidemark.streaming.orders",
+    "tidemark.plans.order_loads", "tidemark.plans.catalogue_ranges", "tidemark.plans.service_levels",
+    "tidemark.streaming.orders", "tidemark.streaming.ledger",
 ]
 
 # Batch jobs that write their outputs under --out: name -> (module, function).

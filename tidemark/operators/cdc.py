@@ -147,6 +147,20 @@ def apply_changes(target: DataFrame, changes: DataFrame, keys: Sequence[str],
     return kept.unionByName(added)
 
 
+def merge_ordered_changes(table: DataFrame, entries: DataFrame, keys: Sequence[str],
+                          sequence: str) -> DataFrame:
+    """``table`` brought up to date by ``entries`` of a change log, in whatever order they arrive.
+
+    Both have the same columns: each row is what a log entry left of its key, a deletion included, and
+    ``sequence`` is that entry's number. The highest number of a key wins, so entries that come late
+    or twice change nothing, and a deleted key stays as a marker that outlives its older entries.
+    """
+    rest = [c for c in table.columns if c not in keys]
+    last = F.max_by(F.struct(*rest), sequence)
+    return (table.unionByName(entries).groupBy(*keys).agg(last.alias("_row"))
+            .select(*keys, *[F.col(f"_row.{c}").alias(c) for c in rest]))
+
+
 def reduce_to_one_per_key(df: DataFrame, keys: Sequence[str], preference: Sequence[str],
                           columns: Sequence[str]) -> DataFrame:
     """One row per key: the greatest row by ``preference`` columns in order, nulls lowest.

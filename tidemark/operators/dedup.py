@@ -18,6 +18,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Most rows of a batch whose keys are sent to all tasks.
+BROADCAST_KEYS = 300_000
+
 
 def _pick(df: DataFrame, keys: Sequence[str], ordinal: str, keep: str) -> DataFrame:
     if keep not in ("first", "last"):
@@ -51,6 +54,18 @@ def flag_kept_per_key(df: DataFrame, keys: Sequence[str], ordinal: str, flag: st
     return flagged.select(*df.columns, F.coalesce(F.col(flag), F.lit(False)).alias(flag))
 
 
+def known_keys(df: DataFrame, key: str, seen: DataFrame) -> DataFrame:
+    """Distinct values of ``key`` in ``df`` that also occur in ``seen``; null counts as a value.
+
+    ``seen`` may be a history far larger than ``df``: while ``df`` has few rows, its keys are sent to
+    it, so that only its key column is read and nothing of it is shuffled.
+    """
+    wanted = df.select(F.col(key).alias("_key")).distinct()
+    if df.count() <= BROADCAST_KEYS:
+        wanted = F.broadcast(wanted)
+    return seen.join(wanted, seen[key].eqNullSafe(wanted["_key"]), "left_semi").select(key).distinct()
+
+
 def key_counts(df: DataFrame, keys: Sequence[str], name: str = "key_rows") -> DataFrame:
     """Rows per key (null keys as one key); partial aggregation keeps hot keys cheap."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))

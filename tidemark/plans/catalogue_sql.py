@@ -142,7 +142,17 @@ SELECT product_id, stock, CAST(coalesce(units, 0) AS BIGINT) AS units_sold,
        stock * 7 / nullif(units, 0) AS days_of_cover
 FROM products LEFT JOIN sold USING (product_id)"""
 
+_PRODUCT = ", ".join(["product_id", *COMPARED])
+CATALOGUE_RANGE_CHECK = f"""WITH {LATEST_TWO},
+counted AS (
+  SELECT left(product_id, length(product_id) - 1) AS key_range, {_PRODUCT}, count_if(old) AS p, count_if(NOT old) AS c
+  FROM (SELECT {_PRODUCT}, true AS old FROM prev UNION ALL SELECT {_PRODUCT}, false FROM curr) GROUP BY ALL)
+SELECT key_range, CAST(sum(p) AS BIGINT) AS prev_rows, CAST(sum(c) AS BIGINT) AS curr_rows,
+       CAST(sum(greatest(p - c, 0)) AS BIGINT) AS only_prev, CAST(sum(greatest(c - p, 0)) AS BIGINT) AS only_curr
+FROM counted GROUP BY key_range"""
+
 REFERENCE_SQL = {
+    "catalogue_range_check": CATALOGUE_RANGE_CHECK,
     "cdc_report": CDC_REPORT,
     "cdc_summary": CDC_SUMMARY,
     "cdc_by_category": CDC_BY_CATEGORY,

@@ -17,7 +17,7 @@ from tidemark.operators.dedup import keep_per_key
 from tidemark.operators.relational import dense_ids, global_positions
 from tidemark.sources import sinks
 from tidemark.session import materialize
-from tidemark.sources.files import read_documents
+from tidemark.sources.files import numbered_lines, read_documents
 from tidemark.sources.json_docs import explode_items, parse_order_docs, typed_items
 from tidemark.sources.tables import read_table
 
@@ -203,6 +203,25 @@ def import_order_files(spark: SparkSession, path: str, out: str) -> DataFrame:
         "item_count", F.when(F.col("item_count") >= 0, F.col("item_count")))
 
 
+def import_order_lines(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """Load the JSON Lines file at ``path``, one order a line, and set its broken lines aside.
+
+    Returns one row per line in file order; lines that can't be used have a ``reason`` and nothing
+    else. These are also written under ``out``, unchanged. The file is read by several tasks.
+    """
+    lines = materialize(numbered_lines(spark, path).select(
+        F.col("line_no").alias("doc_id"), F.lit(None).cast("timestamp_ntz").alias("received_at"), F.col("line").alias("body")))
+    parsed = materialize(parse_order_docs(lines).withColumn("item_count", F.size("items")).drop("items"))
+    bad = parsed.where(F.col("reason").isNotNull()).select("doc_id", "reason")
+    sinks.replace_table(lines.join(bad, "doc_id").select(
+        F.col("doc_id").alias("line_no"), "reason", F.col("body").alias("line")), f"{out}/broken_lines")
+    good = F.col("reason").isNull()
+    return parsed.select(
+        F.col("doc_id").alias("line_no"), "reason",
+        *[F.when(good, F.col(c)).alias(c) for c in ("order_id", "customer_id", "order_date", "status")],
+        F.when(good & (F.col("item_count") >= 0), F.col("item_count")).alias("item_count"))
+
+
 def write_order_tables(docs: DataFrame, out: str) -> None:
     """Write customers, orders, items and rejected documents of ``docs`` under ``out``."""
     parsed = parse_order_docs(docs).persist()

@@ -259,7 +259,25 @@ SELECT order_day, category, count(*) AS line_count, count(gap) AS compared_count
        CASE WHEN count(gap) > 0 THEN count_if(coalesce(gap <> 0, false)) / count(gap) > 0.05 END AS is_flagged
 FROM gaps GROUP BY order_day, category"""
 
+# An order is stored by the first load with a valid row of it; all later ones know it.
+DAILY_ORDER_LOAD = f"""WITH {TAGGED_ORDERS},
+arrivals AS (
+  SELECT *, CAST(ingested_at AS DATE) AS load_day,
+         min(CAST(ingested_at AS DATE)) FILTER (is_valid) OVER (PARTITION BY order_id) AS first_day
+  FROM flagged),
+placed AS (
+  SELECT *, is_valid AND load_day = first_day AND row_number() OVER (
+      PARTITION BY order_id, load_day, is_valid ORDER BY line_no) = 1 AS is_new
+  FROM arrivals)
+SELECT load_day, count(*) AS input_rows, count_if(NOT is_valid) AS invalid_rows,
+       count_if(is_valid AND load_day > first_day) AS known_rows,
+       count_if(is_valid AND load_day = first_day AND NOT is_new) AS repeated_rows, count_if(is_new) AS new_orders,
+       count(DISTINCT CAST(ts AS DATE)) FILTER (is_new) AS changed_days,
+       coalesce(sum(quantity * unit_price) FILTER (is_new AND status = 'completed' AND NOT isnan(unit_price)), 0) AS revenue_added
+FROM placed GROUP BY load_day"""
+
 REFERENCE_SQL = {
+    "daily_order_load": DAILY_ORDER_LOAD,
     "orders_cleaned": ORDERS_CLEANED,
     "order_log_accounting": ORDER_LOG_ACCOUNTING,
     "order_log_rejects": ORDER_LOG_REJECTS,

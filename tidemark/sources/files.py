@@ -31,16 +31,27 @@ def with_places(rows: DataFrame, piece: Sequence[str], within: Sequence[str], na
     return rows.join(pieces, list(piece)).withColumn(name, place.cast("long"))
 
 
+def numbered_lines(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
+    """``file, line_no, line`` of the text files under ``path``, and the value of ``folder`` if given.
+
+    Lines end with a line feed and are otherwise kept exactly; blank lines count. Large files are split
+    and read by several tasks: what a task read is numbered within its piece, and the lines of the
+    pieces before it are added.
+    """
+    kept = [folder] if folder else []
+    lines = (spark.read.schema(", ".join(["value string", *[f"`{f}` string" for f in kept]])).option("lineSep", "\n").text(path)
+             .select(*kept, F.col("value").alias("line"), F.col("_metadata.file_path").alias("file"),
+                     F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_id")))
+    return with_places(materialize(lines), ["file", "_block"], ["file"], "line_no").select(*kept, "file", "line_no", "line")
+
+
 def read_lines(spark: SparkSession, path: str, folder: str = "log_file") -> DataFrame:
     """``log_file, line_no, line`` for every line of the text files under ``path``.
 
     The files of one log lie in a folder ``log_file=NAME``. Lines end with a line feed and are
     otherwise kept exactly; blank lines count. Large files are split and read in parallel.
     """
-    lines = (spark.read.schema(f"value string, `{folder}` string").option("lineSep", "\n").text(path)
-             .select(folder, F.col("value").alias("line"), F.col("_metadata.file_path").alias("_file"),
-                     F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_id")))
-    return with_places(materialize(lines), ["_file", "_block"], ["_file"], "line_no").select(folder, "line_no", "line")
+    return numbered_lines(spark, path, folder).select(folder, "line_no", "line")
 
 
 def read_sheets(spark: SparkSession, path: str, columns: Sequence[str], width: int = 64) -> DataFrame:

@@ -48,6 +48,8 @@ def parse_order_docs(docs: DataFrame, body: str = "body") -> DataFrame:
     Output columns: doc_id, received_at, reason, order_id, customer_id, customer_name,
     customer_email, order_date, status, items (array of Variant, one per item).
     """
+    # A name may occur twice in a valid object; Spark then takes the last, but only if told to.
+    docs.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     v = F.when(is_single_value(F.col(body)), F.try_parse_json(F.col(body)))
     parsed = docs.select("doc_id", "received_at", v.alias("_v"))
     header = F.try_variant_get(F.col("_v"), "$", ORDER_HEADER_SCHEMA)

@@ -1,18 +1,16 @@
-"""Structured Streaming order pipeline: exactly-once dedupe, running summary, regional report.
+"""Structured Streaming order pipeline: exactly-once dedupe, running summary and counts, regional report.
 
-The order export arrives as Parquet files, read in export (line_no) order. One streaming query
-does all the stateful work in the JVM:
+The order export arrives as Parquet files, read in export (line_no) order. Each micro-batch
 
-* rows are validated with the batch rules (``tidemark.plans.orders.tag_orders``);
-* a streaming aggregate keyed by order_id keeps the first valid row of every order
-  (``min(struct(line_no, ...))``) in the checkpointed state store, without expiry;
-* each micro-batch's ``foreachBatch`` emits the orders whose first row lies above the previous
-  batch's high-water line number (orders first seen in this batch), appends them to the output
-  table, and folds their sums into the running summary.
+* validates its rows with the batch rules (``tidemark.plans.orders.tag_orders``);
+* keeps the first valid row of every order that no earlier micro-batch emitted, and appends these to the
+  output table. That table is also the memory of the stream: of earlier batches only the ids are read,
+  so nothing is held in memory and no order is ever forgotten;
+* folds their sums into the running summary, and counts input, invalid, duplicate and emitted rows.
 
-Everything ``foreachBatch`` writes is stored under the micro-batch id and overwrites that id's
-partition, and only earlier ids are read back, so a batch retried after a failure or a restart
-replaces its own output instead of adding to it.
+Everything a micro-batch writes is stored under its id and overwrites that id's partition, and only
+earlier ids are read back, so a batch retried after a failure or a restart replaces its own output
+instead of adding to it. For a stream that may forget old orders, see ``tidemark.streaming.ledger``.
 """
 
 from __future__ import annotations
@@ -20,15 +18,16 @@ from __future__ import annotations
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions import hour_of, strict_timestamp
+from tidemark.operators.dedup import keep_per_key, known_keys
 from tidemark.plans.orders import ORDER_LOG_COLUMNS, region_report, tag_orders
 from tidemark.session import checkpoint_root
-from tidemark.sources.sinks import write_csv
+from tidemark.sources.sinks import exists, write_csv
 from tidemark.sources.tables import SCHEMAS, table_path
 
 log = logging.getLogger(__name__)
@@ -39,7 +38,8 @@ SUMMARY_SCHEMA = T.StructType([
     T.StructField("hour", T.IntegerType()), T.StructField("status", T.StringType()),
     T.StructField("row_count", T.LongType()), T.StructField("quantity_sum", T.LongType()),
     T.StructField("revenue_sum", T.DoubleType())])
-_PAYLOAD = [c for c in ORDER_LOG_COLUMNS if c != "order_id"]
+#: What is stored after each micro-batch: the highest line so far, and the rows so far by what became of them.
+PROGRESS_SCHEMA = "high_line long, input_rows long, invalid_rows long, emitted_rows long"
 
 
 class StreamLayout:
@@ -68,14 +68,6 @@ def read_order_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.
     return reader.parquet(source_dir)
 
 
-def first_rows_state(stream: DataFrame) -> DataFrame:
-    """Streaming aggregate: per order_id the first valid row and the highest valid line_no."""
-    valid = tag_orders(stream).where(F.col("is_valid"))
-    return valid.groupBy("order_id").agg(
-        F.min(F.struct("line_no", *[c for c in _PAYLOAD if c != "line_no"])).alias("first"),
-        F.max("line_no").alias("last_line"))
-
-
 def _summary_sums(rows: DataFrame) -> DataFrame:
     ts = strict_timestamp(F.col("order_date"))
     price = F.when(F.isnan("unit_price"), F.lit(None)).otherwise(F.col("unit_price"))
@@ -87,12 +79,6 @@ def _summary_sums(rows: DataFrame) -> DataFrame:
                  .alias("revenue_sum")))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def _is_folder(spark: SparkSession, path: str) -> bool:
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath).isDirectory()
@@ -108,50 +94,54 @@ def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
 
+def _previous(spark: SparkSession, path: str, batch_id: int) -> Row | None:
+    """The progress that the micro-batch before ``batch_id`` stored; batches run one after the other."""
+    before = f"{path}/batch_id={batch_id - 1}"
+    return spark.read.schema(PROGRESS_SCHEMA).parquet(before).first() if batch_id and exists(spark, before) else None
+
+
 def make_batch_handler(layout: StreamLayout):
     """The ``foreachBatch`` function of the order stream (idempotent per batch id).
 
-    The micro-batch holds, for every order touched by the batch, its first valid row ever.
-    Orders first seen in this batch are those whose first row lies above the high-water mark:
-    the largest valid line_no of earlier batches. Files must arrive in line_no order: a batch with
-    an order whose rows all lie below the mark is refused, as the order might be lost or already
-    be out with a later row. The batch is
-    evaluated once, by writing those rows; the summary and the mark are computed from the
-    written partition.
+    It takes the micro-batch's raw rows. Files must arrive in line_no order: a batch with a row below the
+    highest line of earlier batches is refused, since an order might already be out with a later row.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prev_hwm, prev_batch = None, None
-        if _exists(spark, layout.progress):
-            done = (spark.read.parquet(layout.progress).where(F.col("batch_id") < batch_id)
-                    .agg(F.max("hwm"), F.max("batch_id")).first())
-            prev_hwm, prev_batch = done[0], done[1]
-        if prev_hwm is not None:
-            late = batch.where(F.col("last_line") <= prev_hwm).agg(F.min("last_line")).first()[0]
-            if late is not None:
-                raise ValueError(f"order stream batch {batch_id}: line {late} arrived after line {prev_hwm}; "
-                                 "deliver the export's files in line order, or all of them in one batch")
-        fresh = batch if prev_hwm is None else batch.where(F.col("first.line_no") > prev_hwm)
-        emitted = fresh.select("order_id", *[F.col(f"first.{c}").alias(c) for c in _PAYLOAD])
-        _write_partition(emitted.select(*ORDER_LOG_COLUMNS), layout.output, batch_id)
+        before = _previous(spark, layout.progress, batch_id)
+        tagged = tag_orders(batch)
+        now = tagged.agg(F.count(F.lit(1)).alias("rows"), F.count_if(~F.col("is_valid")).alias("invalid"),
+                         F.min("line_no").alias("first"), F.max("line_no").alias("last")).first()
+        mark = before["high_line"] if before else None
+        if mark is not None and now["first"] is not None and now["first"] <= mark:
+            raise ValueError(f"order stream batch {batch_id}: line {now['first']} arrived after line {mark}; "
+                             "deliver the export's files in line order, or all of them in one batch")
+        fresh = keep_per_key(tagged.where("is_valid").select(*ORDER_LOG_COLUMNS), ["order_id"], "line_no")
+        if before:
+            out = _read_batches(spark, layout.output, SCHEMAS["order_log"]).where(F.col("batch_id") < batch_id)
+            known = known_keys(fresh, "order_id", out).select(F.col("order_id").alias("_id"))
+            fresh = fresh.join(known, fresh["order_id"].eqNullSafe(known["_id"]), "left_anti")
+        _write_partition(fresh, layout.output, batch_id)
 
         written = (_read_batches(spark, layout.output, SCHEMAS["order_log"])
                    .where(F.col("batch_id") == batch_id).drop("batch_id"))
         sums = _summary_sums(written)
-        if prev_batch is not None:
-            before = (_read_batches(spark, layout.summary, SUMMARY_SCHEMA)
-                      .where(F.col("batch_id") == prev_batch).drop("batch_id"))
-            sums = before.unionByName(sums).groupBy(*SUMMARY_KEYS).agg(
+        if before:
+            earlier = (_read_batches(spark, layout.summary, SUMMARY_SCHEMA)
+                       .where(F.col("batch_id") == batch_id - 1).drop("batch_id"))
+            sums = earlier.unionByName(sums).groupBy(*SUMMARY_KEYS).agg(
                 F.sum("row_count").alias("row_count"),
                 F.sum("quantity_sum").alias("quantity_sum"),
                 F.sum("revenue_sum").alias("revenue_sum"))
         _write_partition(sums, layout.summary, batch_id)
-        batch_max = batch.agg(F.max("last_line")).first()[0]
-        marks = [v for v in (prev_hwm, batch_max) if v is not None]
-        hwm = max(marks) if marks else None
-        _write_partition(spark.createDataFrame([(hwm,)], "hwm bigint"), layout.progress, batch_id)
-        log.info("order stream batch %d: high-water line %s", batch_id, hwm)
+        totals = [now["rows"], now["invalid"], written.count()]
+        if before:
+            totals = [a + b for a, b in zip(totals, [before["input_rows"], before["invalid_rows"], before["emitted_rows"]])]
+        high = mark if now["last"] is None else now["last"]
+        progress = spark.createDataFrame([(high, *totals)], PROGRESS_SCHEMA)
+        progress.coalesce(1).write.mode("overwrite").parquet(f"{layout.progress}/batch_id={batch_id}")
+        log.info("order stream batch %d: %s rows up to line %s", batch_id, now["rows"], high)
 
     return handle
 
@@ -161,8 +151,7 @@ def start_order_stream(spark: SparkSession, source_dir: str, work_dir: str,
                        available_now: bool = True) -> StreamingQuery:
     """Start (or resume from its checkpoint) the order stream writing under ``work_dir``."""
     layout = StreamLayout(work_dir)
-    state = first_rows_state(read_order_stream(spark, source_dir, file_glob, max_files_per_trigger))
-    writer = (state.writeStream.outputMode("update")
+    writer = (read_order_stream(spark, source_dir, file_glob, max_files_per_trigger).writeStream
               .foreachBatch(make_batch_handler(layout))
               .option("checkpointLocation", layout.checkpoint)
               .queryName(f"order_stream_{uuid.uuid4().hex[:8]}"))
@@ -182,7 +171,7 @@ def drain_order_stream(spark: SparkSession, source_dir: str, work_dir: str,
 def emitted_orders(spark: SparkSession, work_dir: str) -> DataFrame:
     """Rows emitted so far: each valid order once, order_log's columns unchanged."""
     layout = StreamLayout(work_dir)
-    if not _exists(spark, layout.output):
+    if not exists(spark, layout.output):
         return spark.createDataFrame([], SCHEMAS["order_log"])
     return _read_batches(spark, layout.output, SCHEMAS["order_log"]).select(*ORDER_LOG_COLUMNS)
 
@@ -190,13 +179,24 @@ def emitted_orders(spark: SparkSession, work_dir: str) -> DataFrame:
 def current_summary(spark: SparkSession, work_dir: str) -> DataFrame:
     """The running summary after the latest completed micro-batch."""
     layout = StreamLayout(work_dir)
-    if not _exists(spark, layout.progress):
+    if not exists(spark, layout.progress):
         return spark.createDataFrame([], SUMMARY_SCHEMA)
     last = spark.read.parquet(layout.progress).agg(F.max("batch_id")).first()[0]
     return (_read_batches(spark, layout.summary, SUMMARY_SCHEMA).where(F.col("batch_id") == last)
             .select(*SUMMARY_KEYS, "row_count", "quantity_sum", "revenue_sum"))
 
 
+def accounting(spark: SparkSession, work_dir: str) -> DataFrame:
+    """One row: input, invalid, duplicate and emitted rows of the stream so far."""
+    layout = StreamLayout(work_dir)
+    if exists(spark, layout.progress):
+        last = spark.read.parquet(layout.progress).orderBy(F.desc("batch_id")).limit(1)
+    else:
+        last = spark.createDataFrame([(None, 0, 0, 0)], PROGRESS_SCHEMA)
+    duplicates = F.col("input_rows") - F.col("invalid_rows") - F.col("emitted_rows")
+    return last.select("input_rows", "invalid_rows", duplicates.alias("duplicate_rows"), F.col("emitted_rows").alias("kept_rows"))
+
+
 def regional_report(spark: SparkSession, work_dir: str) -> DataFrame:
     """The regional order report from the running summary (final once the stream is drained)."""
     summary = current_summary(spark, work_dir)
@@ -207,13 +207,15 @@ def _fresh_work_dir(spark: SparkSession) -> str:
     return f"{checkpoint_root(spark)}/order-stream-{uuid.uuid4().hex}"
 
 
-def _drain_tables_root(spark: SparkSession, root: str) -> str:
-    work = _fresh_work_dir(spark)
+def stream_source(spark: SparkSession, root: str) -> tuple[str, str]:
+    """The folder that holds the order export's files, and a pattern for their names."""
     table = table_path(root, "order_log")
-    if _is_folder(spark, table):
-        drain_order_stream(spark, table, work)
-    else:
-        drain_order_stream(spark, root.rstrip("/"), work, file_glob=table.rpartition("/")[2])
+    return (table, "*.parquet") if _is_folder(spark, table) else (root.rstrip("/"), table.rpartition("/")[2])
+
+
+def _drain_tables_root(spark: SparkSession, root: str) -> str:
+    work, (folder, names) = _fresh_work_dir(spark), stream_source(spark, root)
+    drain_order_stream(spark, folder, work, file_glob=names)
     return work
 
 
@@ -222,6 +224,11 @@ def stream_dedup(spark: SparkSession, root: str) -> DataFrame:
     return emitted_orders(spark, _drain_tables_root(spark, root))
 
 
+def stream_order_accounting(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the order export and return what became of its rows, after draining."""
+    return accounting(spark, _drain_tables_root(spark, root))
+
+
 def stream_order_summary(spark: SparkSession, root: str) -> DataFrame:
     """Stream the order export and return the running summary, after draining."""
     return current_summary(spark, _drain_tables_root(spark, root))
@@ -230,11 +237,3 @@ def stream_order_summary(spark: SparkSession, root: str) -> DataFrame:
 def stream_orders_by_region(spark: SparkSession, root: str) -> DataFrame:
     """Stream the order export and return the regional report, after draining."""
     return regional_report(spark, _drain_tables_root(spark, root))
-
-
-__all__ = [
-    "StreamLayout", "current_summary", "drain_order_stream", "emitted_orders",
-    "first_rows_state", "make_batch_handler", "read_order_stream", "regional_report",
-    "start_order_stream", "stream_dedup", "stream_order_summary", "stream_orders_by_region",
-]
-

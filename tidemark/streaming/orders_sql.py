@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for the streaming order jobs: once drained, a stream equals the
 batch cleaning of the whole export, whatever its micro-batch sizes."""
 
-from tidemark.plans.orders_sql import ORDERS_BY_REGION, TAGGED_ORDERS
+from tidemark.plans.orders_sql import ORDER_LOG_ACCOUNTING, ORDERS_BY_REGION, TAGGED_ORDERS
 
 STREAM_DEDUP = f"""WITH {TAGGED_ORDERS}
 SELECT order_id, customer_id, order_date, product_id, category, quantity, unit_price, region,
@@ -15,7 +15,10 @@ FROM cleaned GROUP BY region, category, hour, status"""
 
 STREAM_ORDERS_BY_REGION = ORDERS_BY_REGION
 
+STREAM_ORDER_ACCOUNTING = ORDER_LOG_ACCOUNTING
+
 REFERENCE_SQL = {
+    "stream_order_accounting": STREAM_ORDER_ACCOUNTING,
     "stream_dedup": STREAM_DEDUP,
     "stream_order_summary": STREAM_ORDER_SUMMARY,
     "stream_orders_by_region": STREAM_ORDERS_BY_REGION,
