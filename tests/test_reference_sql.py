@@ -13,11 +13,13 @@ SQL_MODULES = ["tidemark.plans.orders_sql", "tidemark.plans.catalogue_sql",
                "tidemark.plans.order_docs_sql", "tidemark.plans.requests_sql",
                "tidemark.plans.server_logs_sql", "tidemark.plans.access_sql",
                "tidemark.plans.shop_sales_sql", "tidemark.plans.workforce_sql",
-               "tidemark.plans.hr_api_sql", "tidemark.streaming.orders_sql"]
+               "tidemark.plans.hr_api_sql", "tidemark.streaming.orders_sql",
+               "tidemark.plans.customers", "tidemark.plans.campaigns", "tidemark.plans.inventory", "tidemark.plans.shifts"]
 PLAN_MODULES = ["tidemark.plans.orders", "tidemark.plans.order_docs", "tidemark.plans.catalogue",
                 "tidemark.plans.requests", "tidemark.plans.server_logs", "tidemark.plans.access",
                 "tidemark.plans.shop_sales", "tidemark.plans.workforce", "tidemark.plans.hr_api",
-                "tidemark.plans.order_loads", "tidemark.plans.catalogue_ranges", "tidemark.streaming.orders"]
+                "tidemark.plans.order_loads", "tidemark.plans.catalogue_ranges", "tidemark.streaming.orders",
+                "tidemark.plans.customers", "tidemark.plans.campaigns", "tidemark.plans.inventory", "tidemark.plans.shifts"]
 
 
 def _job(name):

@@ -18,6 +18,7 @@ QUERY_MODULES = [
     "tidemark.plans.requests", "tidemark.plans.server_logs", "tidemark.plans.access",
     "tidemark.plans.shop_sales", "tidemark.plans.workforce", "tidemark.plans.hr_api",
     "tidemark.plans.order_loads", "tidemark.plans.catalogue_ranges", "tidemark.plans.service_levels",
+    "tidemark.plans.customers", "tidemark.plans.campaigns", "tidemark.plans.inventory", "tidemark.plans.shifts",
     "tidemark.streaming.orders", "tidemark.streaming.ledger",
 ]
 

@@ -33,6 +33,7 @@ from tidemark.operators.dedup import (
     keep_unique_keys,
 )
 from tidemark.operators.defects import inject_defects as spoil_rows
+from tidemark.operators.profile import profile_columns
 from tidemark.operators.relational import flag_max, global_positions, pivot_sum
 from tidemark.operators.stats import exact_median
 from tidemark.session import materialize
@@ -115,6 +116,11 @@ def orders_cleaned(spark: SparkSession, root: str) -> DataFrame:
     return clean_orders(read_table(spark, root, "order_log"))
 
 
+def order_log_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Missing, blank and distinct values of every column of the raw export, and the most frequent one."""
+    return profile_columns(read_table(spark, root, "order_log"))
+
+
 # ---------------------------------------------------------------------------------------------
 # Quarantine and accounting
 

@@ -31,7 +31,7 @@ Fetch = Callable[[str, "str | None", "int | None"], tuple[int, "str | None"]]
 _REQUEST_SCHEMA = "endpoint string, branch string, page int"
 
 
-def _attempts(fetch: Fetch, endpoint: str, branch, page, max_attempts: int, wait: float):
+def attempts(fetch: Fetch, endpoint: str, branch, page, max_attempts: int, wait: float):
     """Rows for every attempt at one page, stopping at the first 200."""
     rows = []
     for attempt in range(1, max_attempts + 1):
@@ -54,7 +54,7 @@ def _fetcher(fetch: Fetch, max_attempts: int, wait: float):
             for request in batch.itertuples(index=False):
                 page = None if pd.isna(request.page) else int(request.page)
                 branch = None if pd.isna(request.branch) else request.branch
-                rows.extend(_attempts(fetch, request.endpoint, branch, page, max_attempts, wait))
+                rows.extend(attempts(fetch, request.endpoint, branch, page, max_attempts, wait))
             yield pd.DataFrame(rows, columns=["endpoint", "branch", "page", "attempt",
                                               "fetched_at", "http_status", "body"])
     return fetch_partition
