@@ -7,7 +7,8 @@ above a threshold form clusters. If most of the clustered text is in articles, t
 otherwise it is the innermost section that holds every long block and the heading above them. Of the
 content all blocks are kept, short ones too, except for parts that are marked as navigation, adverts,
 comments and the like. As such words also name layouts ("has-sidebar"), a mark only counts where the
-text without the marked part is the longer one.
+text without the marked part is the longer one. The same holds for a form or navigation around large
+parts of a page, as some frameworks wrap whole pages in a form and some pages never close their menu.
 """
 
 from __future__ import annotations
@@ -28,8 +29,11 @@ from tidemark.llm.common import corpus_table
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text never belongs to an article.
 LEFT_OUT = frozenset(
-    "head title script style noscript template nav header footer aside form button select textarea "
+    "head title script style noscript template header footer aside button select textarea "
     "iframe object svg canvas menu dialog".split())
+#: Elements left out as well, unless one of PAGE_PARTS begins in them.
+WRAPPERS = frozenset(["form", "nav"])
+PAGE_PARTS = frozenset("article main header footer h1".split())
 #: Elements that lie within a line of text; any other element begins a new block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt "
@@ -84,6 +88,7 @@ class PageBlocks(HTMLParser):
         self.blocks: list[Block] = []
         self.parents = [0]                       # section: the one around it
         self.marks = [0]                         # marked element: the one around it
+        self.closed: set[int] = set()            # marked elements that never belong to an article
         self.open = [Element("", 0, 0, 0, False)]
         self.text: list[str] = []
         self.tags = 0
@@ -109,19 +114,26 @@ class PageBlocks(HTMLParser):
         if tag not in INLINE:
             self.end_block()
             self.close_before(tag)
+        if tag in PAGE_PARTS:
+            self.closed.difference_update([e.mark for e in self.open if e.tag in WRAPPERS])
         _, section, article, mark, left_out = self.open[-1]
         if tag in SECTIONS:
             self.parents.append(section)
             section = len(self.parents) - 1
         if tag in ("article", "main"):
             article = article or section
+        elif tag in HEADINGS and left_out and article:
+            outermost = next(e for e in self.open if e.left_out)
+            left_out = outermost.tag != "header" or not outermost.article
         elif tag not in ("html", "body"):
             names = " ".join(value.lower() for name, value in attrs if name in ("class", "id", "role") and value)
             left_out = left_out or tag in LEFT_OUT or any(map(THREAD.fullmatch, names.split())) or any(
                 name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs)
-            if not left_out and not MARKS.isdisjoint(WORDS.findall(names)):
+            if not left_out and (tag in WRAPPERS or not MARKS.isdisjoint(WORDS.findall(names))):
                 self.marks.append(mark)
                 mark = len(self.marks) - 1
+                if tag in WRAPPERS:
+                    self.closed.add(mark)
         self.open.append(Element(tag, section, article, mark, left_out))
 
     def close_before(self, tag: str) -> None:
@@ -151,6 +163,15 @@ class PageBlocks(HTMLParser):
             self.text.append(data)
 
 
+def without_closed(page: PageBlocks) -> list[Block]:
+    """The blocks of ``page`` that are in none of its closed elements."""
+    closed = set(page.closed)
+    for mark in range(1, len(page.marks)):       # a marked element comes after those around it
+        if page.marks[mark] in closed:
+            closed.add(mark)
+    return [b for b in page.blocks if b.mark not in closed]
+
+
 def smoothed(values: np.ndarray, width: float) -> np.ndarray:
     """``values`` averaged with a Gaussian of standard deviation ``width``; ends are repeated."""
     reach = int(np.ceil(3 * width))
@@ -226,9 +247,10 @@ def main_text(html: str | None, width: float = 1.0, threshold: float = 0.5) -> s
     page.feed(html)
     page.close()
     page.end_block()
-    if not page.blocks:
+    blocks = without_closed(page)
+    if not blocks:
         return ""
-    blocks = unmarked(page.blocks, page.marks, ratios(page.blocks, width, threshold)[0])
+    blocks = unmarked(blocks, page.marks, ratios(blocks, width, threshold)[0])
     if not blocks:
         return ""
     return "\n".join(b.text for b in content(blocks, page.parents, *ratios(blocks, width, threshold)))
