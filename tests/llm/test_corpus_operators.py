@@ -10,6 +10,7 @@ import re
 import zlib
 from array import array
 
+import numpy as np
 import pytest
 
 from tidemark.llm import (decontaminate, exact_dedup, html_text, jaccard_join, packing, personal_data,
@@ -86,6 +87,16 @@ def test_similar_documents_equal_brute_force(documents, nothing):
     assert jaccard_join.join_similar(nothing).count() == 0
 
 
+def test_counts_by_range_bound_what_two_sets_share():
+    random = np.random.default_rng(5)
+    values = random.integers(0, 2 ** 63, 3000, dtype=np.uint64)
+    for n, m, shared in [(0, 0, 0), (1, 1, 1), (1, 1, 0), (3, 5, 3), (200, 250, 200), (900, 2000, 10), (900, 1000, 10)]:
+        one, two = values[:n], values[n - shared:n - shared + m]
+        most, both = jaccard_join.most_common(*map(jaccard_join.counts_by_range, (one, two)))
+        assert both == n + m and shared <= most <= min(n, m)
+    assert most < 800                            # sets with little in common are told apart
+
+
 def test_contamination_with_changed_words(spark, nothing):
     item = words(77, 30)
     changed = [w if i % 5 else "other" for i, w in enumerate(item)]
@@ -185,6 +196,18 @@ def test_main_text_in_a_wrapper_named_after_its_layout(name):
         assert html_text.main_text(page) == text
 
 
+def test_main_text_in_a_form_or_open_menu():
+    text = "Title\n" + "One long paragraph of the story. " * 9 + "The end."
+    title, body = "<h1>Title</h1>", f"<p>{text[6:]}</p>"
+    for page in (f"<form><nav><a>Home</a></nav>{title}<div>{body}</div><footer>Imprint</footer></form>",
+                 f"<form><label>Search</label><article>{title}{body}</article></form>",
+                 f"<nav><a>Home</a><article>{title}{body}</article>",
+                 f"<header><h1>Site</h1></header><article><header>{title}<p>By us</p></header>{body}</article>",
+                 f"<article>{title}{body}<form><p>Sign up here</p></form></article>"):
+        assert html_text.main_text(f"<body>{page}</body>") == text
+    assert html_text.main_text("<body><form><p>Name</p><p>Password</p></form></body>") == ""
+
+
 def test_main_text_keeps_all_sections_of_the_content():
     body = lambda word, n: f"<p>{' '.join([word] * 40)}</p>" * n
     text = lambda word, n: [" ".join([word] * 40)] * n

@@ -12,7 +12,8 @@ form a group, and only groups are matched:
 3. Groups that still lie in different components are matched through all shared prefix shingles,
    filtered by size and position, expanded to their members and compared.
 
-Comparisons use the whole sets of shingles.
+Comparisons use the whole sets of shingles. Texts are only fetched for pairs that can still be similar
+by the number of shingles that each has in every range of hashes.
 """
 
 from __future__ import annotations
@@ -81,12 +82,25 @@ def as_lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(values.view(np.int64)))
 
 
+def counts_by_range(shingles: np.ndarray) -> bytes:
+    """How many ``shingles`` fall in each of 2^k ranges of hashes, two to four on average."""
+    ranges = 1 << max(0, len(shingles).bit_length() - 2)
+    return np.bincount((shingles % np.uint64(ranges)).astype(np.int64), minlength=ranges).astype(np.uint8).tobytes()
+
+
+def most_common(one: bytes, two: bytes) -> tuple[int, int]:
+    """How many shingles two sets with these counts can share at most, and how many both have in all."""
+    a, b = sorted((np.frombuffer(c, dtype=np.uint8).astype(np.int64) for c in (one, two)), key=len)
+    b = b.reshape(-1, len(a)).sum(axis=0)
+    return int(np.minimum(a, b).sum()), int(a.sum() + b.sum())
+
+
 def prefixes(documents: DataFrame, width: int, percent: int, levels: np.ndarray) -> DataFrame:
-    """``doc_id, n`` and the set's and prefix's hashes and the prefix of each document."""
+    """``doc_id, n``, the set's and prefix's hashes, the prefix and the counts by range of each document."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, one, two, key, prefix = [], [], [], [], []
+            n, one, two, key, prefix, ranges = [], [], [], [], [], []
             for shingles in ordered_sets(batch.column(1), width, levels):
                 size = len(shingles)
                 n.append(size)
@@ -94,11 +108,14 @@ def prefixes(documents: DataFrame, width: int, percent: int, levels: np.ndarray)
                 two.append(mix(shingles, BASE_OF_SECOND).sum(dtype=np.uint64))
                 prefix.append(shingles[:size + size * -percent // 100 + 1 if size else 0])
                 key.append(mix(prefix[-1]).sum(dtype=np.uint64))
+                ranges.append(counts_by_range(shingles))
             hashes = [pa.array(np.array(c, dtype=np.uint64).view(np.int64)) for c in (one, two, key)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n, pa.int64()), *hashes, as_lists(prefix)],
-                                             names=["doc_id", "n", "set_1", "set_2", "prefix_key", "prefix"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(n, pa.int64()), *hashes, as_lists(prefix), pa.array(ranges, pa.binary())],
+                names=["doc_id", "n", "set_1", "set_2", "prefix_key", "prefix", "ranges"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").transform(map_batches, cut, "doc_id long, n long, set_1 long, set_2 long, prefix_key long, prefix array<long>")
+    return documents.select(F.col("doc_id").cast("long"), "text").transform(
+        map_batches, cut, "doc_id long, n long, set_1 long, set_2 long, prefix_key long, prefix array<long>, ranges binary")
 
 
 BASE_OF_SECOND = 0x2545F4914F6CDD1D
@@ -132,9 +149,34 @@ def may_link(a: str, b: str, percent: int) -> Column:
             & (common * (100 + percent) >= percent * (n + m)))
 
 
-def similar(pairs: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
+def ids_of(pairs: DataFrame) -> DataFrame:
+    """``doc_id`` of all documents in the stored ``pairs``."""
+    return sized(stored_links(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()))
+
+
+def possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The stored ``pairs`` without those that can't be similar by their counts in ``sets``.
+
+    Two documents share at most the smaller of their counts in each range, so no similar pair is lost.
+    """
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = []
+            for one, two in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
+                common, both = most_common(one, two)
+                kept.append(100 * common >= percent * (both - common))
+            yield batch.select([0, 1]).filter(pa.array(kept, pa.bool_()))
+
+    counts = sets.select("doc_id", "ranges").join(ids_of(pairs), "doc_id", "left_semi")
+    side = lambda key, name: counts.select(F.col("doc_id").alias(key), F.col("ranges").alias(name))
+    return stored_links(pairs.join(side("a", "one"), "a").join(side("b", "two"), "b").select("a", "b", "one", "two")
+                        .transform(map_batches, keep, "a long, b long").distinct())
+
+
+def similar(pairs: DataFrame, sets: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
     """The ``pairs`` (``a, b``, ids of documents) whose whole sets are similar enough."""
-    pairs = stored_links(pairs)
+    pairs = possible(stored_links(pairs), sets, percent)
     flat = np.zeros(1, dtype=np.uint8)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,9 +187,8 @@ def similar(pairs: DataFrame, documents: DataFrame, width: int, percent: int) ->
                 kept.append(100 * common >= percent * (len(one) + len(two) - common))
             yield batch.select([0, 1]).filter(pa.array(kept, pa.bool_()))
 
-    ids = stored_links(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     texts = stored(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-                   .join(sized(ids), "doc_id", "left_semi"))
+                   .join(ids_of(pairs), "doc_id", "left_semi"))
     side = lambda key, text: texts.select(F.col("doc_id").alias(key), F.col("text").alias(text))
     return stored(pairs.join(side("a", "one"), "a").join(side("b", "two"), "b").select("a", "b", "one", "two")
                   .transform(map_batches, compare, "a long, b long"))
@@ -179,7 +220,7 @@ def join_similar(documents: DataFrame, width: int = 5, percent: int = 80) -> Dat
             .where(may_link("p", "e", percent)).groupBy(F.col("p.group").alias("a"), F.col("e.group").alias("b")).count()
             .groupBy("a").agg(F.max_by("b", F.struct("count", -F.col("b"))).alias("b")))
     links = similar(near.unionByName(members.where("id <> group").select(
-        F.col("id").alias("a"), F.col("group").alias("b"))), documents, width, percent)
+        F.col("id").alias("a"), F.col("group").alias("b"))), sets, documents, width, percent)
 
     parts = stored_links(connected_components(links))
     placed = stored_links(members.join(sized(parts.withColumnRenamed("node", "id")), "id", "left").select(
@@ -197,7 +238,7 @@ def join_similar(documents: DataFrame, width: int = 5, percent: int = 80) -> Dat
     side = lambda s: placed.select(F.col("id").alias(s), F.col("group").alias(f"group_{s}"), F.col("part").alias(f"part_{s}"))
     pairs = (apart.unionByName(within).distinct().join(side("a"), ["group_a", "part_a"])
              .join(side("b"), ["group_b", "part_b"]).select("a", "b"))
-    parts = stored_links(connected_components(links.unionByName(similar(pairs, documents, width, percent))))
+    parts = stored_links(connected_components(links.unionByName(similar(pairs, sets, documents, width, percent))))
 
     copies = stored_links(distinct.where("copies > 1").select("n", "set_1", "set_2", "id"))
     named = sets.join(sized(copies), ["n", "set_1", "set_2"], "left").select(
