@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import csv
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.plans.server_logs import import_log_files
-from tidemark.sources.files import UnreadableFiles, read_documents, read_lines, read_sheets
+from tidemark.sources.files import UnreadableFiles, quoted_files, read_documents, read_lines, read_records, read_sheets
 from tidemark.sources.json_docs import parse_order_docs
 
 
@@ -50,6 +52,28 @@ def test_sheets_are_read_by_column_name(spark, scratch_dir):
         read_sheets(spark, scratch_dir, ["a", "b"])
 
 
+def test_one_large_sheet_is_read_by_several_tasks(spark, scratch_dir):
+    """Only the file whose fields hold line breaks is read whole; rows keep their places in all of them."""
+    plain = [(f"{i}", ['5" pipe', "a, b", 'say ""hi""', "", '""'][i % 5]) for i in range(3000)]
+    quoted = [f'"{b}"' if "," in b or '""' in b[1:] else b for _, b in plain]
+    write(scratch_dir, "1.csv", "a,b\n" + "".join(f"{a},{b}\n" for (a, _), b in zip(plain, quoted)))
+    write(scratch_dir, "2.csv", 'b,a\n"two\n\nlines",x\n5" pipe,"y\n5"" pipe"\n')
+    write(scratch_dir, "3.csv", "a,b\r\n1,2\r\n\r\n3,4\r\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        assert [os.path.basename(f) for f in quoted_files(spark, scratch_dir)] == ["2.csv"]
+        blocks = read_records(spark, scratch_dir, 2).groupBy("_file").agg(F.count_distinct("_block")).collect()
+        rows = read_sheets(spark, scratch_dir, ["a", "b"]).orderBy("row_no").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert {os.path.basename(f): n > 1 for f, n in blocks} == {"1.csv": True, "2.csv": False, "3.csv": False}
+    with open(f"{scratch_dir}/1.csv", encoding="utf-8", newline="") as file:
+        first = [(a, b or None) for a, b in list(csv.reader(file))[1:]]
+    assert list(map(tuple, rows)) == [(i, *row) for i, row in enumerate(
+        [*first, ("x", "two\n\nlines"), ('y\n5" pipe', '5" pipe'), ("1", "2"), ("3", "4")], 1)]
+
+
 def test_documents_are_numbered_and_bad_files_named(spark, scratch_dir):
     write(scratch_dir, "1.json", '{"orders": [\n{"n": 1},\n{"n": 2}]}\n')
     write(scratch_dir, "2.json", '{"orders": []}')

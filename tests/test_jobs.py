@@ -94,6 +94,17 @@ def test_apply_job_writes_a_new_version_each_run(spark, scratch_dir):
     assert spark.read.parquet(first).count() == spark.read.parquet(second).count()
 
 
+def test_a_version_whose_write_failed_is_passed_over(spark, scratch_dir):
+    good = sinks.write_next_version(spark, spark.range(3), scratch_dir)
+    boom = spark.range(3).select(F.raise_error(F.lit("stopped")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        sinks.write_next_version(spark, boom, scratch_dir)
+    os.makedirs(f"{scratch_dir}/v000007/_temporary")
+    assert sinks.latest_version(spark, scratch_dir) == good
+    assert sinks.write_next_version(spark, spark.range(4), scratch_dir).endswith("/v000008")
+    assert spark.read.parquet(sinks.latest_version(spark, scratch_dir)).count() == 4
+
+
 def test_incremental_extract_advances_its_mark(spark, scratch_dir):
     state = os.path.join(scratch_dir, "mark")
     mark = catalogue.run_incremental_extract(spark, tables("sf0.001"),

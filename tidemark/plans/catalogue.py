@@ -252,7 +252,7 @@ def run_versions_job(spark: SparkSession, root: str, out: str) -> None:
 
 def stock_cover(spark: SparkSession, root: str, window_days: int = 7) -> DataFrame:
     """Days that each product's stock lasts at its sales of the latest ``window_days``."""
-    last_day = latest_dates(read_table(spark, root, "product_snapshots"), 1)[0]
+    last_day = choose_pair(read_table(spark, root, "product_snapshots"))[1]
     day = F.to_date("order_date")
     sold = (orders_cleaned(spark, root).where(F.col("status") == "completed")
             .where(day.between(F.lit(last_day - dt.timedelta(days=window_days - 1)), F.lit(last_day)))

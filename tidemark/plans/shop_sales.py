@@ -128,14 +128,14 @@ def contract_violations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def require_contract(sheet: DataFrame, sample: int = 20) -> None:
-    """Strict mode: raise ``ContractViolation`` naming up to ``sample`` violations."""
+    """Strict mode: raise ``ContractViolation`` with the number of violations and the first ``sample`` of them."""
     missing = missing_columns(sheet)
     if missing:
         raise ContractViolation(f"missing required columns: {', '.join(missing)}")
-    found = violations_of(sheet).orderBy("line_no", "rule").limit(sample).collect()
-    if found:
-        listed = "; ".join(f"line {r.line_no}: {r.rule} ({r.value!r})" for r in found)
-        raise ContractViolation(f"the sales sheet breaks its contract: {listed}")
+    violations = violations_of(sheet)
+    if first := violations.orderBy("line_no", "rule").limit(sample).collect():
+        listed = "; ".join(f"line {r.line_no}: {r.rule} ({r.value!r})" for r in first)
+        raise ContractViolation(f"the sales sheet breaks its contract {violations.count()} times, first at {listed}")
 
 
 def clean_contract(sheet: DataFrame) -> DataFrame:

@@ -63,12 +63,11 @@ def check_complete(responses: DataFrame, successes: DataFrame, endpoint: str) ->
     # A branch without any page is complete once its first page says so.
     missing_branches = _on(asked.select("branch").distinct(), got.where("page = 1"), ["branch"], "left_anti")
     problems = (missing_pages.select("branch", F.col("page").cast("int"))
-                .unionByName(missing_branches.select("branch", F.lit(1).alias("page")))
-                .limit(20).collect())
-    if problems:
-        listed = ", ".join(f"{r.branch} page {r.page}" for r in problems)
-        raise PageFetchError(f"{endpoint}: pages never succeeded within the allowed attempts: "
-                             f"{listed}")
+                .unionByName(missing_branches.select("branch", F.lit(1).alias("page"))))
+    if first := problems.orderBy("branch", "page").limit(20).collect():
+        listed = ", ".join(f"{r.branch} page {r.page}" for r in first)
+        raise PageFetchError(f"{endpoint}: {problems.count()} pages never succeeded within the allowed attempts, "
+                             f"the first are {listed}")
 
 
 def employee_records(responses: DataFrame, endpoint: str = "/api/employees",

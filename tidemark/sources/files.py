@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.session import materialize
@@ -54,6 +54,40 @@ def read_lines(spark: SparkSession, path: str, folder: str = "log_file") -> Data
     return numbered_lines(spark, path, folder).select(folder, "line_no", "line")
 
 
+def quoted_files(spark: SparkSession, path: str) -> list[str]:
+    """Paths of the CSV files under ``path`` in which a line may be something else than one whole record.
+
+    That is so where a field in quotes doesn't end on its line. Lines of white space count too, since
+    Spark skips them only where it reads line by line. Doubled quotes stand for a quote, so they neither
+    open nor close a field.
+    """
+    rest = F.regexp_replace(F.replace("value", F.lit('""'), F.lit("")), r'(^|,)"[^"]*"(?=,|\z)', "$1")
+    unclear = rest.rlike('(^|,)"') | ((F.length("value") > 0) & (F.trim("value") == ""))
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"))
+    return [r["file"] for r in lines.where(unclear).select("file").distinct().collect()]
+
+
+def read_records(spark: SparkSession, path: str, width: int) -> DataFrame:
+    """``cells, _file, _block, _id`` of every record of the CSV files under ``path``, heads included.
+
+    Files are split and read by several tasks. Only those with fields that hold line breaks are read
+    whole, by one task each.
+    """
+    cells = [f"c{i}" for i in range(width)]
+    whole = quoted_files(spark, path)
+
+    def records(multi_line: bool, chosen: Column) -> DataFrame:
+        return (spark.read.schema(", ".join(f"{c} string" for c in cells))
+                .options(header=False, multiLine=multi_line, escape='"', mode="PERMISSIVE").csv(path).where(chosen)
+                .select(F.array(*cells).alias("cells"), F.col("_metadata.file_path").alias("_file"),
+                        F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_id")))
+
+    if not whole:
+        return records(False, F.lit(True))
+    is_whole = F.col("_metadata.file_path").isin(whole)
+    return records(False, ~is_whole).unionAll(records(True, is_whole))
+
+
 def read_sheets(spark: SparkSession, path: str, columns: Sequence[str], width: int = 64) -> DataFrame:
     """``row_no`` and ``columns``, as text, of every record of the CSV files under ``path``.
 
@@ -61,21 +95,17 @@ def read_sheets(spark: SparkSession, path: str, columns: Sequence[str], width: i
     ``columns`` are ignored. Rows are numbered over all files in the order of their paths. An empty
     field is null. Raises ``UnreadableFiles`` if a file lacks one of ``columns``.
     """
-    cells = [f"c{i}" for i in range(width)]
-    records = materialize(
-        spark.read.schema(", ".join(f"{c} string" for c in cells))
-        .options(header=False, multiLine=True, escape='"', mode="PERMISSIVE").csv(path)
-        .select(F.array(*cells).alias("cells"), F.col("_metadata.file_path").alias("_file"),
-                F.monotonically_increasing_id().alias("_id")))
-    heads = materialize(records.groupBy("_file").agg(F.min_by("cells", "_id").alias("head"), F.min("_id").alias("_head")))
+    records = materialize(read_records(spark, path, width))
+    position = F.struct("_block", "_id")
+    heads = materialize(records.groupBy("_file").agg(F.min_by("cells", position).alias("head"), F.min(position).alias("_head")))
     place = {c: F.array_position("head", c).cast("int") for c in columns}
     lacking = heads.select("_file", F.array_compact(F.array(*[
         F.when(F.coalesce(at, F.lit(0)) == 0, c) for c, at in place.items()])).alias("lacks")).where(F.size("lacks") > 0)
     if first := lacking.orderBy("_file").first():
         raise UnreadableFiles(f"{first['_file']} lacks {', '.join(first['lacks'])}")
-    rows = records.join(heads, "_file").where(F.col("_id") > F.col("_head")).select("_file", "_id", *[
+    rows = records.join(heads, "_file").where(position > F.col("_head")).select("_file", "_block", "_id", *[
         F.nullif(F.get("cells", at - 1), F.lit("")).alias(c) for c, at in place.items()])
-    return with_places(rows, ["_file"], [], "row_no").select("row_no", *columns)
+    return with_places(rows, ["_file", "_block"], [], "row_no").select("row_no", *columns)
 
 
 def read_documents(spark: SparkSession, path: str, array: str) -> DataFrame:

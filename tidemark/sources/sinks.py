@@ -5,6 +5,7 @@ Every write is an overwrite of its own target, so a rerun of a job gives the sam
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,9 +60,11 @@ def write_new_version(spark: SparkSession, df: DataFrame, table_root: str, versi
 
 
 def write_next_version(spark: SparkSession, df: DataFrame, table_root: str) -> str:
-    """Write ``df`` as the version after the highest one under ``table_root``; return its path."""
-    current = latest_version(spark, table_root)
-    return write_new_version(spark, df, table_root, 1 if current is None else int(current.rsplit("/v", 1)[1]) + 1)
+    """Write ``df`` as the version after the highest one under ``table_root``; return its path.
+
+    The folder of a write that failed keeps its number and is passed over.
+    """
+    return write_new_version(spark, df, table_root, max([int(name[1:]) for name in _versions(spark, table_root)], default=0) + 1)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -70,13 +73,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
-def latest_version(spark: SparkSession, table_root: str) -> str | None:
-    """Path of the highest version folder under ``table_root``, or None when there is none."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(table_root)
+def _versions(spark: SparkSession, table_root: str) -> list[str]:
+    """Names of the version folders under ``table_root``, unfinished ones included, highest first."""
+    if not exists(spark, table_root):
+        return []
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_root)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
-        return None
-    names = sorted(status.getPath().getName() for status in fs.listStatus(hadoop_path)
-                   if status.isDirectory() and status.getPath().getName().startswith("v"))
-    return f"{table_root.rstrip('/')}/{names[-1]}" if names else None
+    names = [status.getPath().getName() for status in fs.listStatus(hadoop_path) if status.isDirectory()]
+    return sorted((name for name in names if re.fullmatch("v[0-9]+", name)), key=lambda name: int(name[1:]), reverse=True)
+
+
+def latest_version(spark: SparkSession, table_root: str) -> str | None:
+    """Path of the highest complete version under ``table_root``, or None when there is none.
+
+    A version is complete once Spark has put its ``_SUCCESS`` file there, so a write that failed
+    half-way leaves readers with the version before it.
+    """
+    paths = (f"{table_root.rstrip('/')}/{name}" for name in _versions(spark, table_root))
+    return next((path for path in paths if exists(spark, f"{path}/_SUCCESS")), None)
