@@ -36,7 +36,7 @@ from tidemark.operators.defects import inject_defects as spoil_rows
 from tidemark.operators.profile import profile_columns
 from tidemark.operators.relational import flag_max, global_positions, pivot_sum
 from tidemark.operators.stats import exact_median
-from tidemark.session import materialize
+from tidemark.session import at_once, materialize
 from tidemark.sources import sinks
 from tidemark.sources.tables import read_table
 
@@ -621,13 +621,18 @@ def run_order_job(spark: SparkSession, root: str, out: str) -> dict[str, int]:
     accounting, which is also logged.
     """
     marked = materialize(mark_kept(tag_orders(read_table(spark, root, "order_log"))))
-    counts = accounting_of(marked).first().asDict()
+    cleaned = finish_cleaned(marked.where(F.col("is_kept")))
+    counts, partials, *_ = at_once(
+        spark,
+        lambda: accounting_of(marked).first().asDict(),
+        lambda: materialize(partials_of(cleaned)),
+        lambda: sinks.replace_table(cleaned, f"{out}/orders_cleaned"),
+        lambda: sinks.replace_table(rejects_of(marked), f"{out}/order_rejects"))
     log.info("order cleaning: %s", counts)
-    sinks.replace_table(finish_cleaned(marked.where(F.col("is_kept"))), f"{out}/orders_cleaned")
-    sinks.replace_table(rejects_of(marked), f"{out}/order_rejects")
-    partials = materialize(partials_of(spark.read.parquet(f"{out}/orders_cleaned")))
-    sinks.replace_partitions(partials, f"{out}/daily_partials", ["order_day"])
-    sinks.write_csv(category_report(partials), f"{out}/orders_by_category", ["category"])
-    sinks.write_csv(region_report(partials), f"{out}/orders_by_region", ["region"])
-    sinks.write_csv(hour_report(partials), f"{out}/orders_by_hour", ["hour"])
+    at_once(
+        spark,
+        lambda: sinks.replace_partitions(partials, f"{out}/daily_partials", ["order_day"]),
+        lambda: sinks.write_csv(category_report(partials), f"{out}/orders_by_category", ["category"]),
+        lambda: sinks.write_csv(region_report(partials), f"{out}/orders_by_region", ["region"]),
+        lambda: sinks.write_csv(hour_report(partials), f"{out}/orders_by_hour", ["hour"]))
     return counts

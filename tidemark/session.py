@@ -9,7 +9,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
@@ -59,6 +62,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return directory.rstrip("/")
 
 
+def at_once(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions side by side and return their results in order.
+
+    Small writes leave most of a cluster idle when they run one after the other. All actions end
+    before the first error, if any, is raised.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
+
+
 def materialize(df):
     """Write ``df`` once as Parquet under the shared checkpoint folder and return a reader of it.
 
